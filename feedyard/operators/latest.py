@@ -4,11 +4,12 @@ Messages are updates, so an entity's current state is the version with the
 greatest ``mtime``.  A NULL ``mtime`` loses to any value; ties go to the later
 ``arrival_ts``, then to the live feed over the archive, then to the greater
 landing sequence number.  These rules give a total order, so the winner is
-unique and merging in any grouping or order gives the same result.
+unique, and merging in any grouping or order gives the same result.
 
-The winner is found with ``max(struct(order..., payload...))`` grouped by key:
-an aggregate, so each map task keeps one candidate per key before the shuffle
-and a key that holds a third of all rows costs one row of shuffle per task.
+Each row carries its place in that order as a ``_version`` struct, and the
+winner is ``max(struct(_version, payload...))`` grouped by key: an aggregate,
+so every map task keeps one candidate per key before the shuffle and a key
+holding a third of all rows costs one shuffled row per task.
 """
 
 from __future__ import annotations
@@ -19,50 +20,31 @@ from pyspark.sql import functions as F
 ARCHIVE = 0
 FEED = 1
 
-VERSION_COLUMNS = ["mtime", "arrival_ts", "source", "seq"]
 
+def version(source: int, seq: str, mtime: str = "mtime", arrival: str = "arrival_ts") -> Column:
+    """The ``_version`` struct of a message from ``source`` with sequence column ``seq``."""
+    return F.struct(
+        F.col(mtime).isNotNull().alias("has_mtime"),
+        F.col(mtime).alias("mtime"),
+        F.col(arrival).alias("arrival_ts"),
+        F.lit(source).alias("source"),
+        F.col(seq).cast("bigint").alias("seq"),
+    ).alias("_version")
 
-def versions(messages: DataFrame, source: int, seq: str) -> DataFrame:
-    """Tag messages with their origin and landing sequence number as ``seq``."""
-    return messages.withColumn("source", F.lit(source)).withColumn("seq", F.col(seq).cast("bigint"))
 
+def latest(rows: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """One row per non-NULL ``key``: ``key``, the winner's payload and ``_version``."""
+    best = F.max(F.struct("_version", *payload)).alias("_best")
+    grouped = rows.where(F.col(key).isNotNull()).groupBy(key).agg(best)
+    return grouped.select(key, *[F.col(f"_best.{c}").alias(c) for c in payload], F.col("_best._version").alias("_version"))
 
-def _order_fields() -> list[Column]:
-    return [
-        F.col("mtime").isNotNull().alias("_has_mtime"),
-        F.col("mtime").alias("_mtime"),
-        F.col("arrival_ts").alias("_arrival_ts"),
-        F.col("source").alias("_source"),
-        F.col("seq").alias("_seq"),
-    ]
 
+def merge_latest(current: DataFrame, changes: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    """Upsert ``changes`` into ``current``; both carry ``key``, payload and ``_version``.
 
-def latest_by_key(rows: DataFrame, key: Column | str, key_name: str, payload: dict[str, Column | str]) -> DataFrame:
-    """One row per non-NULL ``key``: the payload of the winning version.
-
-    ``rows`` must carry the version columns ``mtime``, ``arrival_ts``,
-    ``source`` and ``seq``; they are kept in the result so that it can be
-    merged again with newer versions.
-    """
-    key_col = F.col(key) if isinstance(key, str) else key
-    fields = [(F.col(v) if isinstance(v, str) else v).alias(n) for n, v in payload.items()]
-    keep = [F.col(c).alias(f"_keep_{c}") for c in VERSION_COLUMNS]
-    best = F.max(F.struct(*_order_fields(), *keep, *fields)).alias("_best")
-    grouped = rows.where(key_col.isNotNull()).groupBy(key_col.alias(key_name)).agg(best)
-    return grouped.select(
-        key_name,
-        *[F.col(f"_best.{n}").alias(n) for n in payload],
-        *[F.col(f"_best._keep_{c}").alias(c) for c in VERSION_COLUMNS],
-    )
-
-
-def merge_latest(current: DataFrame, changes: DataFrame, key_name: str, payload: list[str]) -> DataFrame:
-    """Upsert ``changes`` into ``current`` (both in ``latest_by_key`` form).
-
-    Because the version order is total, merging the current rows with new
+    Because the version order is total, merging current rows with new
     versions equals choosing over all versions at once, and re-applying the
     same changes leaves the result unchanged.
     """
-    columns = [key_name, *payload, *VERSION_COLUMNS]
-    both = current.select(*columns).unionByName(changes.select(*columns))
-    return latest_by_key(both, key_name, key_name, {c: c for c in payload})
+    columns = [key, *payload, "_version"]
+    return latest(current.select(*columns).unionByName(changes.select(*columns)), key, payload)
