@@ -1,11 +1,15 @@
 """CSV extracts for modelling.
 
-Descriptions hold quotes, commas and CR/LF line breaks, so fields are quoted,
-quotes are escaped by doubling, white space is kept as is and records may
-span lines.  NULL is written as an empty unquoted field and the empty string
-as ``""``; read back with the same options, the two stay distinct.  A file
-with multi-line records cannot be split, so the writer leaves one file per
-partition and readers parallelise over files.
+Descriptions hold quotes, commas and CR/LF line breaks, so fields are quoted
+when needed, quotes are escaped by doubling, white space is kept as is and
+records may span lines on reading.
+
+NULL and the empty string stay distinct: the writer leaves NULL as an empty
+unquoted field and writes the empty string as ``""``.  The reader's NULL
+marker is a single NUL character, which an unquoted empty field takes on, so
+only those fields become NULL while ``""`` reads back as the empty string.  (A
+field holding exactly one NUL character would also read as NULL.)  Files with
+multi-line records cannot be split, so readers parallelise over part files.
 """
 
 from __future__ import annotations
@@ -13,34 +17,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {
+_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "lineSep": "\n"}
+
+READ_OPTIONS = {**_COMMON, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV part files with a header under ``path``."""
-    writer = df.write.mode(mode)
-    for key, value in CSV_OPTIONS.items():
-        if key != "multiLine":
-            writer = writer.option(key, value)
-    writer.csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read CSV part files written by :func:`write_csv` with an explicit schema."""
-    reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
-        if key not in ("quoteAll", "lineSep"):
-            reader = reader.option(key, value)
-    return reader.option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
