@@ -20,6 +20,11 @@ def top_k(df: DataFrame, column: str | Column, name: str, k: int = 10) -> DataFr
     is a top-k, not a full sort.
     """
     counts = df.select((F.col(column) if isinstance(column, str) else column).alias(name)).groupBy(name).count()
+    return rank_counts(counts, name, k)
+
+
+def rank_counts(counts: DataFrame, name: str, k: int = 10) -> DataFrame:
+    """The ``k`` rows of ``(name, count)`` with the largest counts, ties by value, NULL last."""
     return counts.orderBy(F.col("count").desc(), F.col(name).asc_nulls_last()).limit(k)
 
 
