@@ -90,24 +90,30 @@ def current_events(spark: SparkSession, root: str) -> DataFrame:
     return current.select("event_id", *EVENT_PAYLOAD)
 
 
-def current_groups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One row per group id from its latest message; written as a table."""
-    rows = all_versions(spark, root).select(
+def current_groups_of(versions: DataFrame) -> DataFrame:
+    rows = versions.select(
         F.col("group.id").alias("group_id"), *[F.col(p).alias(n) for n, p in GROUP_PAYLOAD.items()], "_version"
     )
-    table = latest(rows, "group_id", list(GROUP_PAYLOAD)).select("group_id", *GROUP_PAYLOAD)
-    return _written(spark, table, out, "current-groups")
+    return latest(rows, "group_id", list(GROUP_PAYLOAD)).select("group_id", *GROUP_PAYLOAD)
 
 
-def current_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One row per category id with its latest name and short name; written as a table."""
-    rows = all_versions(spark, root).select(
+def current_groups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per group id from its latest message; written as a table."""
+    return _written(spark, current_groups_of(all_versions(spark, root)), out, "current-groups")
+
+
+def current_categories_of(versions: DataFrame) -> DataFrame:
+    rows = versions.select(
         F.col("group.category.id").alias("category_id"),
         *[F.col(p).alias(n) for n, p in CATEGORY_PAYLOAD.items()],
         "_version",
     )
-    table = latest(rows, "category_id", list(CATEGORY_PAYLOAD)).select("category_id", *CATEGORY_PAYLOAD)
-    return _written(spark, table, out, "current-categories")
+    return latest(rows, "category_id", list(CATEGORY_PAYLOAD)).select("category_id", *CATEGORY_PAYLOAD)
+
+
+def current_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per category id with its latest name and short name; written as a table."""
+    return _written(spark, current_categories_of(all_versions(spark, root)), out, "current-categories")
 
 
 def venue_key(*columns: str) -> F.Column:
@@ -120,16 +126,24 @@ def venue_key(*columns: str) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[p.alias(c) for p, c in zip(parts, columns)])), 256)
 
 
-def current_venues(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One row per distinct combination of the nine venue fields; written as a table."""
+def current_venues_of(versions: DataFrame) -> DataFrame:
+    """Distinct venues (all nine fields compared, NULL equal to NULL) with their key.
+
+    The distinct is an aggregation, so a venue named in a third of all
+    messages is collapsed map-side before the shuffle.
+    """
     fields = list(VENUE_FIELDS)
-    rows = all_versions(spark, root).select(*[F.col(p).alias(n) for n, p in VENUE_FIELDS.items()])
+    rows = versions.select(*[F.col(p).alias(n) for n, p in VENUE_FIELDS.items()])
     any_field = F.lit(False)
     for c in fields:
         any_field = any_field | F.col(c).isNotNull()
     distinct = rows.where(any_field).distinct()
-    table = distinct.select(venue_key(*fields).alias("venue_key"), *fields)
-    return _written(spark, table, out, "current-venues")
+    return distinct.select(venue_key(*fields).alias("venue_key"), *fields)
+
+
+def current_venues(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per distinct combination of the nine venue fields; written as a table."""
+    return _written(spark, current_venues_of(all_versions(spark, root)), out, "current-venues")
 
 
 def _written(spark: SparkSession, table: DataFrame, out: str | None, name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.ranking import top_k, top_k_per_metric
-from feedyard.operators.totals import message_totals, with_id
+from feedyard.operators.totals import approx_unique_events_by, message_totals, with_id
+from feedyard.operators.totals import approx_unique_events as approx_distinct_ids
 from feedyard.session import fresh_dir
 from feedyard.sources.sinks import write_dated
 from feedyard.sources.tables import read_table
@@ -85,6 +86,16 @@ def unique_events(spark: SparkSession, root: str) -> DataFrame:
     return with_id(archive(spark, root)).agg(F.count_distinct("id").alias("unique_events"))
 
 
+def approx_unique_events(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct event ids among archive messages (mergeable sketch, about 1% error)."""
+    return approx_distinct_ids(archive(spark, root))
+
+
+def approx_unique_events_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Per category name: estimated distinct events and the exact message count."""
+    return approx_unique_events_by(archive(spark, root), F.col("group.category.name"), "category_name")
+
+
 def dashboard(messages: DataFrame, as_of: dt.date) -> DataFrame:
     """Both totals and all eight rankings as ``(metric, rank, value, count, as_of)``.
 
