@@ -99,13 +99,19 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         texts_ok = texts_ok & _holds_text(wrapped, path)
     well_formed = typed.isNotNull() & typed[CORRUPT_COLUMN].isNull() & single_value & texts_ok
     blank = text.isNull() | text.rlike(BLANK_PATTERN)
+    # Both flags are computed once here and read twice below.
+    flagged = staged.withColumn("_blank", blank).withColumn("_ok", well_formed & ~F.col("_blank"))
     reason = (
-        F.when(blank, F.lit("blank"))
-        .when(~well_formed, F.lit("malformed"))
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(~F.col("_ok"), F.lit("malformed"))
         .when(typed["id"].isNull(), F.lit("missing_id"))
     )
-    message = F.when(~blank & well_formed, typed.dropFields(CORRUPT_COLUMN))
-    return staged.withColumn("reason", reason).withColumn("message", message).drop("_typed", "_wrapped")
+    message = F.when(F.col("_ok"), typed.dropFields(CORRUPT_COLUMN))
+    return (
+        flagged.withColumn("reason", reason)
+        .withColumn("message", message)
+        .drop("_typed", "_wrapped", "_blank", "_ok")
+    )
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
