@@ -1,13 +1,15 @@
 """Ad hoc SQL over the message tables.
 
-The message-grain tables (``events``, ``categories``, ``groups``,
-``venues``) over archive and live feed, and the current tables
-(``current_events``, ``current_groups``, ``current_categories``,
-``current_venues``), are registered as temporary views in a session of
-their own, so their names cannot clash with views the caller already has.
-Analysts' SQL then runs through Catalyst like any other job: filters reach
-the scans, and joins between current tables use keys that are unique on one
-side, with broadcast chosen by Spark from measured sizes.
+``publish_views`` writes the tables analysts query: the message-grain
+tables (``events``, ``categories``, ``groups``, ``venues``) over archive and
+live feed, and the current tables (``current_events``, ``current_groups``,
+``current_categories``, ``current_venues``).  The feed is parsed once into a
+written table of versions, and every published table is a column-pruned read
+of it.  ``run_sql`` registers published tables as temporary views in a
+session of their own, so their names cannot clash with the caller's views,
+and answers any statement through Catalyst: filters reach the Parquet scans,
+and joins between current tables use keys unique on one side, with broadcast
+chosen by Spark from measured sizes.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.operators.flatten import message_tables
+from feedyard.session import fresh_dir
 from feedyard.plans.current import (
     CURRENT_CATEGORIES_SQL,
     CURRENT_EVENTS_SQL,
@@ -41,9 +44,20 @@ def analyst_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def message_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Message-grain and current tables over archive messages and valid feed lines."""
-    versions = all_versions(spark, root)
+VIEW_NAMES = [
+    "events",
+    "categories",
+    "groups",
+    "venues",
+    "current_events",
+    "current_groups",
+    "current_categories",
+    "current_venues",
+]
+
+
+def message_views(versions: DataFrame) -> dict[str, DataFrame]:
+    """Message-grain and current tables derived from message versions."""
     views = message_tables(versions)
     views["current_events"] = current_events_of(versions).select("event_id", *EVENT_PAYLOAD)
     views["current_groups"] = current_groups_of(versions)
@@ -52,11 +66,19 @@ def message_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return views
 
 
-def run_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:
-    """Answer one SQL statement over the views, registered in a session of their own."""
+def publish_views(spark: SparkSession, root: str, out: str) -> None:
+    """Write every queryable table under ``out`` from archive and feed under ``root``."""
+    all_versions(spark, root).write.mode("overwrite").parquet(f"{out}/_versions")
+    versions = spark.read.parquet(f"{out}/_versions")
+    for name, df in message_views(versions).items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+
+def run_sql(spark: SparkSession, published: str, sql: str) -> DataFrame:
+    """Answer one SQL statement over the tables published under ``published``."""
     session = analyst_session(spark)
-    for name, df in message_views(session, root).items():
-        df.createOrReplaceTempView(name)
+    for name in VIEW_NAMES:
+        session.read.parquet(f"{published}/{name}").createOrReplaceTempView(name)
     return session.sql(sql)
 
 
@@ -71,8 +93,14 @@ GROUP BY c.category_name, g.group_country
 """
 
 
-def adhoc_sql(spark: SparkSession, root: str, sql: str = UPCOMING_BY_CATEGORY_AND_COUNTRY) -> DataFrame:
-    return run_sql(spark, root, sql)
+def adhoc_sql(
+    spark: SparkSession, root: str, sql: str = UPCOMING_BY_CATEGORY_AND_COUNTRY, published: str | None = None
+) -> DataFrame:
+    """Publish the tables (unless already published at ``published``) and answer ``sql``."""
+    if published is None:
+        published = fresh_dir(spark, "published")
+        publish_views(spark, root, published)
+    return run_sql(spark, published, sql)
 
 
 # Reference SQL (DuckDB) of the example question.

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from feedyard.functions.feed import classify_lines, expand_message, rejected_lines, valid_lines, well_formed_lines
+from feedyard.functions.feed import classify_lines, expand_message, valid_lines, well_formed_lines
 from feedyard.operators.duplicates import redelivered
 from feedyard.operators.labels import CATEGORY_LABELS, STATUS_LABELS, labelled
 from feedyard.operators.sampling import split_sides
-from feedyard.plans.dashboard import DEFAULT_AS_OF, dashboard, dashboard_sql
+from feedyard.operators.staging import stage_parsed_lines
+from feedyard.plans.dashboard import DEFAULT_AS_OF, dashboard, dashboard_sql, read_snapshot
 from feedyard.schema import MESSAGE_TYPE
+from feedyard.session import fresh_dir
+from feedyard.sources.sinks import write_dated
 from feedyard.sources.tables import read_table
 
 SPLIT_SEED = 123
@@ -62,7 +65,7 @@ def valid_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected lines with the reason, the line as received and its arrival time."""
-    return rejected_lines(classified).select("line_id", "reason", "value", "arrival_ts")
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "reason", "value", "arrival_ts")
 
 
 def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -142,9 +145,19 @@ def split_70_30(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataF
     return split_sides(rows, event_or_line_key(), 0.3, seed).select("line_id", "side")
 
 
-def feed_dashboard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The dashboard computed over valid live-feed messages."""
-    return dashboard(feed_messages(spark, root), as_of)
+def feed_dashboard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """End to end over the live feed: validate, quarantine, and snapshot the dashboard.
+
+    Lines are parsed once into a staging table (valid messages and rejected
+    lines); the quarantine and the dashboard read it as Parquet, and the
+    dated snapshot is written under ``<out>/snapshots``.
+    """
+    out = out or fresh_dir(spark, "feed-dashboard")
+    staged = stage_parsed_lines(feed(spark, root), f"{out}/_parsed")
+    quarantine(staged.where(F.col("part") == "rejected")).write.mode("append").parquet(f"{out}/quarantine")
+    messages = staged.where(F.col("part") == "valid").select("message.*")
+    write_dated(dashboard(messages, as_of), f"{out}/snapshots", "as_of")
+    return read_snapshot(spark, f"{out}/snapshots", as_of)
 
 
 # Reference SQL (DuckDB).  The line rules, written with DuckDB's JSON functions.

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.functions.feed import classify_lines
 from feedyard.operators.flatten import flat_table, message_tables
+from feedyard.operators.staging import stage_parsed_lines
 from feedyard.operators.totals import with_id
 from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text
 from feedyard.schema import MESSAGE_TABLES
@@ -40,28 +40,6 @@ def venues_table(spark: SparkSession, root: str) -> DataFrame:
     return archive_table(spark, root, "venues")
 
 
-def stage_parsed_lines(lines: DataFrame, staging: str) -> DataFrame:
-    """Parse ``lines`` once and write the result; return the written table.
-
-    The staging table holds every line, partitioned by whether it is valid:
-    valid lines keep the nested message, rejected ones keep the raw value and
-    reason.  The four flat tables and the quarantine are then cheap column
-    reads of one partition each, instead of four more parses of raw text, and
-    the written table cuts the lineage back to the raw files.
-    """
-    classified = classify_lines(lines)
-    staged = classified.select(
-        "line_id",
-        "arrival_ts",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        F.when(F.col("reason").isNull(), F.col("message")).alias("message"),
-        F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("part"),
-    )
-    staged.write.mode("overwrite").partitionBy("part").parquet(staging)
-    return lines.sparkSession.read.parquet(staging)
-
-
 def build_from_lines(lines: DataFrame, out: str) -> dict[str, DataFrame]:
     """Batch ETL: replace the four message tables and the quarantine under ``out``."""
     staged = stage_parsed_lines(lines, f"{out}/_parsed")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.operators.flatten import message_tables
-from feedyard.plans.tables import BUILD_MESSAGE_TABLES_SQL, stage_parsed_lines
+from feedyard.operators.staging import stage_parsed_lines
+from feedyard.plans.tables import BUILD_MESSAGE_TABLES_SQL
 from feedyard.schema import MESSAGE_TABLES
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import stream_feed_lines

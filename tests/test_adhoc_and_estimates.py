@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from feedyard.plans import adhoc
 from feedyard.plans import dashboard as d
 from tests.helpers import assert_same_rows, duck_rows
@@ -11,17 +13,33 @@ def test_example_question_matches_reference(spark, medium):
     assert_same_rows(adhoc.adhoc_sql(spark, medium), medium, adhoc.ADHOC_SQL_SQL)
 
 
-def test_views_do_not_touch_the_callers_session(spark, medium):
+@pytest.fixture(scope="module")
+def published(spark, medium, scratch):
+    out = f"{scratch}/published"
+    adhoc.publish_views(spark, medium, out)
+    return out
+
+
+def test_views_do_not_touch_the_callers_session(spark, published):
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("events")
-    rows = adhoc.run_sql(spark, medium, "SELECT count(*) AS n FROM venues").collect()
+    rows = adhoc.run_sql(spark, published, "SELECT count(*) AS n FROM venues").collect()
     assert rows[0].n > 0
     assert spark.table("events").columns == ["x"]
     spark.catalog.dropTempView("events")
 
 
-def test_any_statement_over_message_tables(spark, medium):
+def test_any_statement_over_message_tables(spark, medium, published):
     sql = "SELECT count(*) AS n FROM events e WHERE e.status = 'cancelled'"
-    assert adhoc.run_sql(spark, medium, sql).collect()[0].n >= 0
+    got = adhoc.run_sql(spark, published, sql).collect()[0].n
+    archive = duck_rows(medium, "SELECT count(*) FROM event_messages WHERE id IS NOT NULL AND status = 'cancelled'")
+    assert got >= next(iter(archive))[0]
+
+
+def test_published_current_tables_match_jobs(spark, medium, published):
+    from feedyard.plans import current as c
+
+    assert_same_rows(spark.read.parquet(f"{published}/current_groups"), medium, c.CURRENT_GROUPS_SQL)
+    assert_same_rows(spark.read.parquet(f"{published}/current_events"), medium, c.CURRENT_EVENTS_SQL)
 
 
 def test_estimates_within_five_percent(spark, data_root):
