@@ -170,3 +170,24 @@ def test_split_75_25_keeps_events_together(spark, medium):
     assert mixed.count() == 0
     n, test = sides.count(), sides.where("side = 'test'").count()
     assert abs(test - 0.25 * n) <= 3 * math.sqrt(0.1875 * n) + 1
+
+
+def test_status_features_against_brute_force(spark, medium):
+    from feedyard.plans.feed import status_training_set
+
+    rows = status_training_set(spark, medium).where("description IS NOT NULL").collect()
+    pattern = re.compile(r'[ \t\n\x0b\f\r]+|[,."]')
+    counts = {}
+    for r in rows:
+        words = [w for w in pattern.split(r.description.lower()) if w]
+        counts[r.line_id] = (r.status, Counter(murmur3_32(w.encode("utf-8")) % 200 for w in words))
+    n = len(rows)
+    df = Counter(b for _, c in counts.values() for b in c)
+    want = {
+        (line, b): (status, cnt * math.log((n + 1) / (df[b] + 1)))
+        for line, (status, c) in counts.items()
+        for b, cnt in c.items()
+    }
+    got = {(r.line_id, r.bucket): (r.status, r.weight) for r in ft.status_training_hashed_features(spark, medium).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
