@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.operators.latest import ARCHIVE, FEED, latest, version
+from feedyard.operators.latest import ARCHIVE, FEED, latest, merge_latest, version
 from feedyard.operators.totals import with_id
 from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text, feed_messages
 from feedyard.schema import MESSAGE_FIELDS
@@ -84,9 +84,15 @@ def current_events_of(versions: DataFrame) -> DataFrame:
     return latest(event_rows(versions), "event_id", list(EVENT_PAYLOAD))
 
 
+def upsert_events(current: DataFrame, versions: DataFrame) -> DataFrame:
+    """Merge message versions into current-event rows (both keep ``_version``)."""
+    return merge_latest(current, event_rows(versions), "event_id", list(EVENT_PAYLOAD))
+
+
 def current_events(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per event id over archive and feed."""
-    current = current_events_of(all_versions(spark, root))
+    """The archive's current events with the live feed's versions upserted into them."""
+    archive_current = current_events_of(archive_versions(spark, root))
+    current = upsert_events(archive_current, feed_versions(feed_messages(spark, root)))
     return current.select("event_id", *EVENT_PAYLOAD)
 
 

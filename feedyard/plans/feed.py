@@ -68,8 +68,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("line_id", "reason", "value", "arrival_ts")
 
 
-def quarantine_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine(classified_feed(spark, root))
+def quarantine_feed_lines(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append this run's rejected lines to the quarantine table and return the table.
+
+    The table is append-only; without ``table`` a fresh one is made, which then
+    holds exactly this run's rejected lines.
+    """
+    table = table or fresh_dir(spark, "quarantine")
+    quarantine(classified_feed(spark, root)).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.functions.feed import classify_lines, expand_message, valid_lines
-from feedyard.operators.latest import merge_latest
 from feedyard.plans.current import (
     CURRENT_EVENTS_SQL,
-    EVENT_PAYLOAD,
     archive_versions,
     current_events_of,
-    event_rows,
     feed_versions,
+    upsert_events,
 )
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import stream_feed_lines
@@ -38,7 +36,7 @@ def apply_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     previous = spark.read.parquet(_version_path(out, batch_id - 1))
     versions = feed_versions(expand_message(valid_lines(classify_lines(batch)), "line_id", "arrival_ts"))
-    merged = merge_latest(previous, event_rows(versions), "event_id", list(EVENT_PAYLOAD))
+    merged = upsert_events(previous, versions)
     merged.write.mode("overwrite").parquet(_version_path(out, batch_id))
 
 

@@ -113,3 +113,18 @@ def test_upsert_is_independent_of_batching(spark, medium, scratch):
     run_to_end(upsert.start_upsert(drip.stream(spark), out, f"{scratch}/upsert/ck"))
     current = upsert.read_current(spark, out).select(*upsert.OUTPUT_COLUMNS)
     assert_same_rows(current, medium, upsert.INCREMENTAL_CURRENT_EVENTS_SQL)
+
+
+def test_upsert_replayed_batch_changes_nothing(spark, medium, scratch):
+    drip = FeedDrip(spark, medium, chunks=2)
+    out = f"{scratch}/upsert-replay/table"
+    upsert.write_seed(current_events_of(archive_versions(spark, medium)), out)
+    first, second = (spark.read.parquet(path) for path in drip.files)
+    upsert.apply_batch(first, 0, out)
+    upsert.apply_batch(second, 1, out)
+    before = sorted(map(tuple, upsert.read_current(spark, out).select(*upsert.OUTPUT_COLUMNS).collect()))
+    upsert.apply_batch(second, 1, out)
+    after = sorted(map(tuple, upsert.read_current(spark, out).select(*upsert.OUTPUT_COLUMNS).collect()))
+    assert after == before
+    assert_same_rows(upsert.read_current(spark, out).select(*upsert.OUTPUT_COLUMNS), medium,
+                     upsert.INCREMENTAL_CURRENT_EVENTS_SQL)
