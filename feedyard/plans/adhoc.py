@@ -103,7 +103,7 @@ def adhoc_sql(
     return run_sql(spark, published, sql)
 
 
-# Reference SQL (DuckDB) of the example question.
+# The example question's expected result as SQL for DuckDB.
 ADHOC_SQL_SQL = f"""
 WITH current_events AS ({CURRENT_EVENTS_SQL}), current_groups AS ({CURRENT_GROUPS_SQL}),
 current_categories AS ({CURRENT_CATEGORIES_SQL})

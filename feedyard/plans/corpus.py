@@ -124,7 +124,7 @@ def csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_csv(spark, target, EXTRACT_SCHEMA)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 
 TWO_CLASS_FILTER_SQL = "SELECT * FROM description_extract WHERE category IN ('outdoors/adventure', 'tech')"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.latest import ARCHIVE, FEED, latest, merge_latest, version
 from feedyard.operators.totals import with_id
-from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text, feed_messages
+from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text, feed_messages, utc_hour_start
 from feedyard.schema import MESSAGE_FIELDS
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import read_table
@@ -158,7 +158,7 @@ def _written(spark: SparkSession, table: DataFrame, out: str | None, name: str)
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 
 _FEED_FIELDS = f"""
   {_text('id')} AS id, {_text('name')} AS name, {_text('description')} AS description,
@@ -224,3 +224,43 @@ FROM ({ALL_VERSIONS_SQL})
 WHERE coalesce(venue_name, venue_add1, venue_add2, venue_city, venue_country, venue_state, venue_phone) IS NOT NULL
    OR venue_lat IS NOT NULL OR venue_lon IS NOT NULL
 """
+
+
+def late_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC arrival hour: valid feed lines, those older than the archive's version, and new events.
+
+    A late version has an id the archive knows and an ``mtime`` older than
+    the archive's latest (or none at all), so the upsert keeps the archive's
+    row.  The archive side is one row per id (a map-side-combined max); Spark
+    broadcasts it when its measured size allows and otherwise shuffles both
+    sides, splitting a hot id's partition under adaptive execution.
+    """
+    archive_latest = (
+        with_id(read_table(spark, root, "event_messages"))
+        .groupBy("id")
+        .agg(F.max("mtime").alias("archive_mtime"), F.lit(True).alias("known"))
+    )
+    lines = feed_messages(spark, root).select("id", "mtime", "arrival_ts")
+    joined = lines.join(archive_latest, "id", "left")
+    known = F.coalesce(F.col("known"), F.lit(False))
+    late = known & (F.col("mtime").isNull() | (F.col("mtime") < F.col("archive_mtime")))
+    return joined.groupBy(utc_hour_start("arrival_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.sum(late.cast("bigint")).alias("late_versions"),
+        F.sum((~known).cast("bigint")).alias("new_events"),
+    )
+
+
+LATE_VERSIONS_SQL = f"""
+WITH archive AS (SELECT id, max(mtime) AS archive_mtime, true AS known FROM event_messages
+                 WHERE id IS NOT NULL GROUP BY id),
+feed AS (SELECT {_text('id')} AS id, {_long('mtime')} AS mtime, arrival_ts
+         FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL)
+SELECT to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour_start,
+       count(*) AS valid_lines,
+       CAST(sum(CASE WHEN coalesce(known, false) AND (f.mtime IS NULL OR f.mtime < archive_mtime)
+                THEN 1 ELSE 0 END) AS BIGINT) AS late_versions,
+       CAST(sum(CASE WHEN coalesce(known, false) THEN 0 ELSE 1 END) AS BIGINT) AS new_events
+FROM feed f LEFT JOIN archive a USING (id)
+GROUP BY 1
+"""

@@ -160,7 +160,7 @@ def preview_messages(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     return archive(spark, root).select(*cols).orderBy("msg_id").limit(n)
 
 
-# Reference SQL (DuckDB, tables registered as views by name).
+# Expected results as SQL for DuckDB, with the tables registered as views by name.
 
 _RANKING = (
     "SELECT {path} AS {name}, count(*) AS count FROM event_messages WHERE id IS NOT NULL "
@@ -185,7 +185,7 @@ def _duck_path(path: str) -> str:
 
 
 def dashboard_sql(source: str, as_of: dt.date) -> str:
-    """Reference SQL of :func:`dashboard` over a relation with message columns."""
+    """DuckDB SQL of :func:`dashboard` over a relation with message columns."""
     ranked = " UNION ALL ".join(
         f"SELECT '{metric}' AS metric, {_duck_path(path)} AS value FROM valid" for metric, (_, path) in RANKINGS.items()
     )

@@ -54,7 +54,7 @@ def export_training_extract(
     return read_csv(spark, target, EXPORT_SCHEMA)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 
 _KEEP = f"CAST(('0x' || substr(md5('{SAMPLE_SEED}:' || CAST(msg_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 < 4000"
 

@@ -167,7 +167,7 @@ def feed_dashboard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     return read_snapshot(spark, f"{out}/snapshots", as_of)
 
 
-# Reference SQL (DuckDB).  The line rules, written with DuckDB's JSON functions.
+# Expected results as SQL for DuckDB; the line rules written with its JSON functions.
 
 
 def _json_checks(struct: StructType, prefix: str = "$") -> list[str]:

@@ -73,7 +73,7 @@ def load_message_tables(spark: SparkSession, root: str, out: str | None = None)
     return result
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 
 
 def _archive_sql(table: str) -> str:

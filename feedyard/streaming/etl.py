@@ -55,5 +55,5 @@ def incremental_message_tables(spark: SparkSession, root: str, out: str | None =
     return read_message_tables(spark, out)["events"]
 
 
-# Reference SQL (DuckDB): the same rows as the batch ETL's events table.
+# Expected result as SQL for DuckDB: the same rows as the batch ETL's events table.
 INCREMENTAL_MESSAGE_TABLES_SQL = BUILD_MESSAGE_TABLES_SQL

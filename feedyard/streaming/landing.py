@@ -59,7 +59,7 @@ def land_feed_hourly(spark: SparkSession, root: str, store: str | None = None, c
     return read_landed(spark, store)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 LAND_FEED_HOURLY_SQL = """
 SELECT line_id, value,
        CAST(year(arrival_ts AT TIME ZONE 'UTC') AS INTEGER) AS year,

@@ -82,7 +82,7 @@ def streaming_top_categories(spark: SparkSession, root: str, out: str | None = N
     return read_last_batch(spark, out)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 _VALID_FEED = f"SELECT * FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL"
 
 STREAMING_MESSAGE_COUNTS_SQL = f"""

@@ -68,5 +68,5 @@ def incremental_current_events(spark: SparkSession, root: str, out: str | None =
     return read_current(spark, out).select(*OUTPUT_COLUMNS)
 
 
-# Reference SQL (DuckDB).
+# Expected results as SQL for DuckDB.
 INCREMENTAL_CURRENT_EVENTS_SQL = f"SELECT {', '.join(OUTPUT_COLUMNS)} FROM ({CURRENT_EVENTS_SQL})"

@@ -9,7 +9,7 @@ from feedyard.plans import dashboard as d
 from tests.helpers import assert_same_rows, duck_rows
 
 
-def test_example_question_matches_reference(spark, medium):
+def test_example_question_matches_sql(spark, medium):
     assert_same_rows(adhoc.adhoc_sql(spark, medium), medium, adhoc.ADHOC_SQL_SQL)
 
 

@@ -41,7 +41,7 @@ CORPUS_QUERIES = [
 
 @pytest.mark.parametrize("job,sql", CORPUS_QUERIES, ids=[j.__name__ for j, _ in CORPUS_QUERIES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_matches_sql(spark, data_root, tables, job, sql):
     root = os.path.join(data_root, tables)
     assert_same_rows(job(spark, root), root, sql)
 
@@ -100,7 +100,7 @@ def test_whitespace_tokens_rules(spark):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference 32-bit MurmurHash3 (x86), as a signed integer."""
+    """Plain-Python 32-bit MurmurHash3 (x86), as a signed integer."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def mix(k):
@@ -126,7 +126,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-def test_hashed_counts_against_reference_hash(spark, medium):
+def test_hashed_counts_against_python_hash(spark, medium):
     got = {(r.extract_row, r.bucket): r["count"] for r in ft.hashed_term_counts(spark, medium).collect()}
     want = Counter()
     for r in c.regex_tokens(spark, medium).collect():

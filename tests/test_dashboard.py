@@ -26,11 +26,11 @@ RANKING_QUERIES = [
 
 
 @pytest.mark.parametrize("job,sql", RANKING_QUERIES, ids=[j.__name__ for j, _ in RANKING_QUERIES])
-def test_matches_reference_sql(spark, medium, job, sql):
+def test_matches_sql(spark, medium, job, sql):
     assert_same_rows(job(spark, medium), medium, sql)
 
 
-def test_snapshot_matches_reference_and_reruns_in_place(spark, medium, scratch):
+def test_snapshot_matches_sql_and_reruns_in_place(spark, medium, scratch):
     target = f"{scratch}/snapshots"
     first = d.dashboard_snapshot(spark, medium, d.DEFAULT_AS_OF, target)
     assert_same_rows(first, medium, d.DASHBOARD_SNAPSHOT_SQL)

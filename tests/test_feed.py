@@ -28,12 +28,12 @@ FEED_QUERIES = [
 
 @pytest.mark.parametrize("job,sql", FEED_QUERIES, ids=[j.__name__ for j, _ in FEED_QUERIES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_matches_sql(spark, data_root, tables, job, sql):
     root = os.path.join(data_root, tables)
     assert_same_rows(job(spark, root), root, sql)
 
 
-# Hand-written lines: two versions of event a, one of b and c, one line without
+# Lines made up for the test: two versions of event a, one of b and c, one line without
 # an id, a line cut off after its id, a blank line and a line that is not JSON.
 HAND_LINES = [
     '{"id":"a","mtime":1,"name":"Py Night","status":"upcoming","description":"Code","group":{"id":1,"name":"Coders","category":{"id":34,"name":"tech"}},"venue":{"name":"Library","city":"Oslo"}}',

@@ -31,6 +31,7 @@ def _message(mid, event_id, name=None, group=None, venue=None):
 
 
 def test_dashboard_on_odd_messages(spark):
+    # Messages made up for the test: a hot group, a city with a stray space, no venues.
     schema = MESSAGE_TYPE.add("msg_id", "long")
     hot_group = {"id": 7, "name": "Hot", "city": "Oslo", "country": "no", "category": {"id": 1, "name": "tech"}}
     rows = [

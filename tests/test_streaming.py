@@ -27,7 +27,7 @@ STREAM_QUERIES = [
 
 @pytest.mark.parametrize("job,sql", STREAM_QUERIES, ids=[j.__name__ for j, _ in STREAM_QUERIES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, tables, job, sql):
+def test_matches_sql(spark, data_root, tables, job, sql):
     root = os.path.join(data_root, tables)
     assert_same_rows(job(spark, root), root, sql)
 
