@@ -16,10 +16,11 @@ Spark's JSON reader is lenient in two ways that matter here: it turns any
 JSON value into text for a string field, and it ignores content after the
 first value on a line.  The typed parse (``from_json`` with an explicit
 schema and a corrupt-record column) is therefore paired with one variant
-parse of the line wrapped as a one-element array, which checks that the line
-holds a single complete value and that every text field really holds text.
-Both are native expressions evaluated once per line inside one projection;
-no Python runs per row.
+parse of ``[<line>, <end marker>]``: the line holds exactly one complete value
+only if that array parses with the marker as its second and last element
+(content after the value either breaks the syntax or displaces the marker),
+and every text field is checked to really hold text.  Both are native
+expressions evaluated once per line; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -46,7 +47,11 @@ JSON_OPTIONS = {
 # White space as Java's \s defines it: space, tab, LF, VT, FF, CR.
 WHITE_SPACE = " \\t\\n\\x0B\\f\\r"
 BLANK_PATTERN = f"^[{WHITE_SPACE}]*\\z"
-ENDS_WITH_BRACE = f"\\}}[{WHITE_SPACE}]*\\z"
+
+# Second element appended to every line before the variant parse (a JSON
+# string holding a NUL character and a word).
+END_MARKER_JSON = '"\\u0000end"'
+END_MARKER = "\u0000end"
 
 REASONS = ("blank", "malformed", "missing_id")
 
@@ -84,15 +89,15 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     # into the filter, so each line is parsed exactly once.
     parses = F.struct(
         F.from_json(text, _PARSE_TYPE, JSON_OPTIONS).alias("_typed"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_wrapped"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER_JSON}]"))).alias("_wrapped"),
     )
     staged = lines.select("*", F.inline(F.array(parses)))
     typed = F.col("_typed")
     wrapped = F.col("_wrapped")
     single_value = (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & text.rlike(ENDS_WITH_BRACE)
+        & F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.lit(END_MARKER))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     texts_ok = F.lit(True)
     for path in TEXT_PATHS:
@@ -100,7 +105,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     well_formed = typed.isNotNull() & typed[CORRUPT_COLUMN].isNull() & single_value & texts_ok
     blank = text.isNull() | text.rlike(BLANK_PATTERN)
     # Both flags are computed once here and read twice below.
-    flagged = staged.withColumn("_blank", blank).withColumn("_ok", well_formed & ~F.col("_blank"))
+    flagged = staged.withColumn("_blank", blank).withColumn(
+        "_ok", F.coalesce(well_formed, F.lit(False)) & ~F.col("_blank")
+    )
     reason = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(~F.col("_ok"), F.lit("malformed"))

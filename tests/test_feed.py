@@ -72,6 +72,9 @@ def test_strictness_beyond_the_reader(spark):
         '{"id":"a","venue":{"name":{"x":1}}}': "malformed",
         '{"id":"a"} trailing': "malformed",
         '{"id":"a"},{"id":"b"}': "malformed",
+        '{"id":"a"}] {"id":"b"}': "malformed",
+        '{"id":"a"}]': "malformed",
+        '{"id":"a"},': "malformed",
         "{'id':'a'}": "malformed",
         '[{"id":"a"}]': "malformed",
         "null": "malformed",
