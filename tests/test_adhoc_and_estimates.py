@@ -68,3 +68,21 @@ def test_estimates_per_category(spark, medium):
         distinct, total = exact[name]
         assert messages == total
         assert approx == distinct if distinct < 100 else abs(approx - distinct) <= 0.05 * distinct
+
+
+def test_estimate_ignores_order_repeats_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from feedyard.operators.totals import approx_unique_events
+
+    for n in (80, 5000, 60000):
+        ids = spark.range(0, n).select((F.col("id") * 7919 % 1000003).cast("string").alias("id"))
+        doubled = ids.unionByName(ids.limit(n // 3))
+        seen = {
+            approx_unique_events(df.repartition(parts)).first()[0]
+            for parts in (1, 3, 8, 17)
+            for df in (ids, doubled, ids.orderBy(F.desc("id")))
+        }
+        assert len(seen) == 1
+        (estimate,) = seen
+        assert abs(estimate - n) <= 0.05 * n and (n >= 1000 or estimate == n)
