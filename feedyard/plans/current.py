@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedyard.operators.latest import ARCHIVE, FEED, latest, merge_latest, version
 from feedyard.operators.totals import with_id
-from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text, feed_messages, utc_hour_start
+from feedyard.plans.feed import CLASSIFIED_FEED_SQL, feed_messages, utc_hour_start
+from feedyard.plans.sql_text import json_double, json_long, json_text
 from feedyard.schema import MESSAGE_FIELDS
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import read_table
@@ -161,19 +162,19 @@ def _written(spark: SparkSession, table: DataFrame, out: str | None, name: str)
 # Expected results as SQL for DuckDB.
 
 _FEED_FIELDS = f"""
-  {_text('id')} AS id, {_text('name')} AS name, {_text('description')} AS description,
-  {_long('duration')} AS duration, {_text('event_url')} AS event_url, {_long('mtime')} AS mtime,
-  {_text('payment_required')} AS payment_required, {_text('status')} AS status, {_long('time')} AS time,
-  {_long('utc_offset')} AS utc_offset, {_long('yes_rsvp_count')} AS yes_rsvp_count,
-  {_long('group.id')} AS group_id, {_text('group.name')} AS group_name, {_text('group.city')} AS group_city,
-  {_text('group.country')} AS group_country, {_text('group.state')} AS group_state,
-  {_double('group.group_lat')} AS group_lat, {_double('group.group_lon')} AS group_lon,
-  {_long('group.category.id')} AS category_id, {_text('group.category.name')} AS category_name,
-  {_text('group.category.shortname')} AS category_shortname,
-  {_text('venue.name')} AS venue_name, {_text('venue.address_1')} AS venue_add1,
-  {_text('venue.address_2')} AS venue_add2, {_text('venue.city')} AS venue_city,
-  {_text('venue.country')} AS venue_country, {_text('venue.state')} AS venue_state,
-  {_text('venue.phone')} AS venue_phone, {_double('venue.lat')} AS venue_lat, {_double('venue.lon')} AS venue_lon,
+  {json_text('id')} AS id, {json_text('name')} AS name, {json_text('description')} AS description,
+  {json_long('duration')} AS duration, {json_text('event_url')} AS event_url, {json_long('mtime')} AS mtime,
+  {json_text('payment_required')} AS payment_required, {json_text('status')} AS status, {json_long('time')} AS time,
+  {json_long('utc_offset')} AS utc_offset, {json_long('yes_rsvp_count')} AS yes_rsvp_count,
+  {json_long('group.id')} AS group_id, {json_text('group.name')} AS group_name, {json_text('group.city')} AS group_city,
+  {json_text('group.country')} AS group_country, {json_text('group.state')} AS group_state,
+  {json_double('group.group_lat')} AS group_lat, {json_double('group.group_lon')} AS group_lon,
+  {json_long('group.category.id')} AS category_id, {json_text('group.category.name')} AS category_name,
+  {json_text('group.category.shortname')} AS category_shortname,
+  {json_text('venue.name')} AS venue_name, {json_text('venue.address_1')} AS venue_add1,
+  {json_text('venue.address_2')} AS venue_add2, {json_text('venue.city')} AS venue_city,
+  {json_text('venue.country')} AS venue_country, {json_text('venue.state')} AS venue_state,
+  {json_text('venue.phone')} AS venue_phone, {json_double('venue.lat')} AS venue_lat, {json_double('venue.lon')} AS venue_lon,
   json_type(j, '$.venue') = 'OBJECT' AS has_venue
 """
 
@@ -254,7 +255,7 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
 LATE_VERSIONS_SQL = f"""
 WITH archive AS (SELECT id, max(mtime) AS archive_mtime, true AS known FROM event_messages
                  WHERE id IS NOT NULL GROUP BY id),
-feed AS (SELECT {_text('id')} AS id, {_long('mtime')} AS mtime, arrival_ts
+feed AS (SELECT {json_text('id')} AS id, {json_long('mtime')} AS mtime, arrival_ts
          FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL)
 SELECT to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour_start,
        count(*) AS valid_lines,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedyard.operators.ranking import top_k, top_k_per_metric
 from feedyard.operators.totals import approx_unique_events_by, message_totals, with_id
 from feedyard.operators.totals import approx_unique_events as approx_distinct_ids
+from feedyard.plans.sql_text import struct_path
 from feedyard.session import fresh_dir
 from feedyard.sources.sinks import write_dated
 from feedyard.sources.tables import read_table
@@ -179,15 +180,10 @@ TOTAL_MESSAGES_SQL = "SELECT count(*) AS total_events FROM event_messages WHERE
 UNIQUE_EVENTS_SQL = "SELECT count(DISTINCT id) AS unique_events FROM event_messages WHERE id IS NOT NULL"
 
 
-def _duck_path(path: str) -> str:
-    """Quote the reserved word ``group`` in a DuckDB struct path."""
-    return '"group"' + path[len("group"):] if path.startswith("group.") else path
-
-
 def dashboard_sql(source: str, as_of: dt.date) -> str:
     """DuckDB SQL of :func:`dashboard` over a relation with message columns."""
     ranked = " UNION ALL ".join(
-        f"SELECT '{metric}' AS metric, {_duck_path(path)} AS value FROM valid" for metric, (_, path) in RANKINGS.items()
+        f"SELECT '{metric}' AS metric, {struct_path(path)} AS value FROM valid" for metric, (_, path) in RANKINGS.items()
     )
     return f"""
 WITH valid AS (SELECT * FROM {source} WHERE id IS NOT NULL),

@@ -19,6 +19,7 @@ from feedyard.operators.labels import CATEGORY_LABELS, STATUS_LABELS, labelled
 from feedyard.operators.sampling import split_sides
 from feedyard.operators.staging import stage_parsed_lines
 from feedyard.plans.dashboard import DEFAULT_AS_OF, dashboard, dashboard_sql, read_snapshot
+from feedyard.plans.sql_text import json_long, json_text
 from feedyard.schema import MESSAGE_TYPE
 from feedyard.session import fresh_dir
 from feedyard.sources.sinks import write_dated
@@ -204,34 +205,22 @@ FROM parsed
 """
 
 
-def _text(path: str) -> str:
-    return f"json_extract_string(j, '$.{path}')"
-
-
-def _long(path: str) -> str:
-    return f"CAST(json_extract_string(j, '$.{path}') AS BIGINT)"
-
-
-def _double(path: str) -> str:
-    return f"CAST(json_extract_string(j, '$.{path}') AS DOUBLE)"
-
-
 PARSE_FEED_LINES_SQL = f"""
 WITH c AS ({CLASSIFIED_FEED_SQL}), g AS (SELECT *, reason IS NOT NULL AND reason <> 'missing_id' AS bad FROM c)
 SELECT line_id, bad,
-  CASE WHEN NOT bad THEN {_text('id')} END AS id,
-  CASE WHEN NOT bad THEN {_text('name')} END AS name,
-  CASE WHEN NOT bad THEN {_text('description')} END AS description,
-  CASE WHEN NOT bad THEN {_long('duration')} END AS duration,
-  CASE WHEN NOT bad THEN {_long('mtime')} END AS mtime,
-  CASE WHEN NOT bad THEN {_text('status')} END AS status,
-  CASE WHEN NOT bad THEN {_long('group.id')} END AS group_id,
-  CASE WHEN NOT bad THEN {_text('group.category.name')} END AS category_name,
-  CASE WHEN NOT bad THEN {_text('venue.name')} END AS venue_name
+  CASE WHEN NOT bad THEN {json_text('id')} END AS id,
+  CASE WHEN NOT bad THEN {json_text('name')} END AS name,
+  CASE WHEN NOT bad THEN {json_text('description')} END AS description,
+  CASE WHEN NOT bad THEN {json_long('duration')} END AS duration,
+  CASE WHEN NOT bad THEN {json_long('mtime')} END AS mtime,
+  CASE WHEN NOT bad THEN {json_text('status')} END AS status,
+  CASE WHEN NOT bad THEN {json_long('group.id')} END AS group_id,
+  CASE WHEN NOT bad THEN {json_text('group.category.name')} END AS category_name,
+  CASE WHEN NOT bad THEN {json_text('venue.name')} END AS venue_name
 FROM g
 """
 
-VALID_MESSAGES_SQL = f"SELECT line_id, {_text('id')} AS id FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL"
+VALID_MESSAGES_SQL = f"SELECT line_id, {json_text('id')} AS id FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL"
 
 QUARANTINE_FEED_LINES_SQL = (
     f"SELECT line_id, reason, value, arrival_ts FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NOT NULL"
@@ -259,33 +248,33 @@ FROM feed_lines GROUP BY value HAVING count(*) >= 2
 _WELL_FORMED = f"SELECT * FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL OR reason = 'missing_id'"
 
 STATUS_TRAINING_SET_SQL = f"""
-SELECT line_id, {_text('description')} AS description,
-       CAST(CASE {_text('status')} WHEN 'upcoming' THEN 0 WHEN 'suggested' THEN 1 END AS BIGINT) AS status
-FROM ({_WELL_FORMED}) WHERE {_text('status')} IN ('upcoming', 'suggested')
+SELECT line_id, {json_text('description')} AS description,
+       CAST(CASE {json_text('status')} WHEN 'upcoming' THEN 0 WHEN 'suggested' THEN 1 END AS BIGINT) AS status
+FROM ({_WELL_FORMED}) WHERE {json_text('status')} IN ('upcoming', 'suggested')
 """
 
 CATEGORY_TRAINING_SET_SQL = f"""
-SELECT line_id, {_text('description')} AS description,
-       CAST(CASE {_text('group.category.name')} WHEN 'outdoors/adventure' THEN 0 WHEN 'tech' THEN 1 END AS BIGINT)
+SELECT line_id, {json_text('description')} AS description,
+       CAST(CASE {json_text('group.category.name')} WHEN 'outdoors/adventure' THEN 0 WHEN 'tech' THEN 1 END AS BIGINT)
          AS label
-FROM ({_WELL_FORMED}) WHERE {_text('group.category.name')} IN ('outdoors/adventure', 'tech')
+FROM ({_WELL_FORMED}) WHERE {json_text('group.category.name')} IN ('outdoors/adventure', 'tech')
 """
 
 STATUS_LABEL_COUNTS_SQL = f"SELECT status, count(*) AS count FROM ({STATUS_TRAINING_SET_SQL}) GROUP BY status"
 
 SPLIT_70_30_SQL = f"""
 SELECT line_id,
-  CASE WHEN CAST(('0x' || substr(md5('{SPLIT_SEED}:' || CASE WHEN {_text('id')} IS NOT NULL
-         THEN 'e:' || {_text('id')} ELSE 'l:' || CAST(line_id AS VARCHAR) END), 1, 8)) AS BIGINT) % 10000 < 3000
+  CASE WHEN CAST(('0x' || substr(md5('{SPLIT_SEED}:' || CASE WHEN {json_text('id')} IS NOT NULL
+         THEN 'e:' || {json_text('id')} ELSE 'l:' || CAST(line_id AS VARCHAR) END), 1, 8)) AS BIGINT) % 10000 < 3000
        THEN 'test' ELSE 'train' END AS side
-FROM ({_WELL_FORMED}) WHERE {_text('status')} IN ('upcoming', 'suggested')
+FROM ({_WELL_FORMED}) WHERE {json_text('status')} IN ('upcoming', 'suggested')
 """
 
 FEED_MESSAGES_SQL = f"""
-SELECT line_id, {_text('id')} AS id, {_text('name')} AS name,
-  {{'name': {_text('group.name')}, 'city': {_text('group.city')}, 'country': {_text('group.country')},
-   'category': {{'name': {_text('group.category.name')}}}}} AS "group",
-  {{'name': {_text('venue.name')}, 'city': {_text('venue.city')}, 'country': {_text('venue.country')}}} AS venue
+SELECT line_id, {json_text('id')} AS id, {json_text('name')} AS name,
+  {{'name': {json_text('group.name')}, 'city': {json_text('group.city')}, 'country': {json_text('group.country')},
+   'category': {{'name': {json_text('group.category.name')}}}}} AS "group",
+  {{'name': {json_text('venue.name')}, 'city': {json_text('venue.city')}, 'country': {json_text('venue.country')}}} AS venue
 FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL
 """
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedyard.operators.flatten import flat_table, message_tables
 from feedyard.operators.staging import stage_parsed_lines
 from feedyard.operators.totals import with_id
-from feedyard.plans.feed import CLASSIFIED_FEED_SQL, _double, _long, _text
+from feedyard.plans.feed import CLASSIFIED_FEED_SQL
+from feedyard.plans.sql_text import json_double, json_long, json_text, struct_path
 from feedyard.schema import MESSAGE_TABLES
 from feedyard.session import fresh_dir
 from feedyard.sources.sinks import write_tables
@@ -77,25 +78,21 @@ def load_message_tables(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _archive_sql(table: str) -> str:
-    cols = ", ".join(f"{_duck_struct(path)} AS {name}" for name, path in MESSAGE_TABLES[table])
+    cols = ", ".join(f"{struct_path(path)} AS {name}" for name, path in MESSAGE_TABLES[table])
     return f"SELECT msg_id, {cols} FROM event_messages WHERE id IS NOT NULL"
 
 
-def _duck_struct(path: str) -> str:
-    return '"group"' + path[len("group"):] if path.startswith("group.") else path
-
-
 EVENTS_TABLE_SQL = _archive_sql("events")
 CATEGORIES_TABLE_SQL = _archive_sql("categories")
 GROUPS_TABLE_SQL = _archive_sql("groups")
 VENUES_TABLE_SQL = _archive_sql("venues")
 
 BUILD_MESSAGE_TABLES_SQL = f"""
-SELECT {_text('description')} AS description, {_long('duration')} AS duration,
-       {_text('event_url')} AS event_url, {_long('group.id')} AS group_id, {_text('id')} AS event_id,
-       {_long('mtime')} AS mtime, {_text('name')} AS event_name, {_text('payment_required')} AS paid_event,
-       {_text('status')} AS status, {_long('time')} AS time, {_long('utc_offset')} AS utc_offset,
-       {_text('venue.name')} AS venue_name, {_long('yes_rsvp_count')} AS yes_rsvp_count
+SELECT {json_text('description')} AS description, {json_long('duration')} AS duration,
+       {json_text('event_url')} AS event_url, {json_long('group.id')} AS group_id, {json_text('id')} AS event_id,
+       {json_long('mtime')} AS mtime, {json_text('name')} AS event_name, {json_text('payment_required')} AS paid_event,
+       {json_text('status')} AS status, {json_long('time')} AS time, {json_long('utc_offset')} AS utc_offset,
+       {json_text('venue.name')} AS venue_name, {json_long('yes_rsvp_count')} AS yes_rsvp_count
 FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL
 """
 
@@ -110,10 +107,10 @@ UNION ALL SELECT 'venues', {_N_VALID}, 9
 
 # Flat venue rows of valid feed lines, for checking the written venues table.
 FEED_VENUES_SQL = f"""
-SELECT {_text('venue.address_1')} AS venue_add1, {_text('venue.address_2')} AS venue_add2,
-       {_text('venue.city')} AS venue_city, {_text('venue.country')} AS venue_country,
-       {_double('venue.lat')} AS venue_lat, {_double('venue.lon')} AS venue_lon,
-       {_text('venue.name')} AS venue_name, {_text('venue.phone')} AS venue_phone,
-       {_text('venue.state')} AS venue_state
+SELECT {json_text('venue.address_1')} AS venue_add1, {json_text('venue.address_2')} AS venue_add2,
+       {json_text('venue.city')} AS venue_city, {json_text('venue.country')} AS venue_country,
+       {json_double('venue.lat')} AS venue_lat, {json_double('venue.lon')} AS venue_lon,
+       {json_text('venue.name')} AS venue_name, {json_text('venue.phone')} AS venue_phone,
+       {json_text('venue.state')} AS venue_state
 FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL
 """
