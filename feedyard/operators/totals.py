@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard error of the HLL++ sketch (16,384 registers): 5% is five
-# standard errors, so estimates stay within 5% far more often than 99 in 100.
-SKETCH_RSD = 0.01
-
-# Groups whose estimate is below this are counted exactly; any group with
-# fewer than 100 distinct values estimates far below it.
-EXACT_BELOW = 1000
+# log2 of the Theta sketch's nominal entries: it keeps the 16,384 smallest
+# value hashes, so it is exact below that many distinct values and has a
+# relative standard error near 1 / sqrt(16384) = 0.8% above it (5% is six).
+SKETCH_LG_ENTRIES = 14
 
 
 def with_id(messages: DataFrame, id_column: str = "id") -> DataFrame:
@@ -28,51 +25,29 @@ def message_totals(messages: DataFrame, id_column: str = "id") -> DataFrame:
     )
 
 
-def _same_keys(keys: list[str], prefix: str):
-    condition = F.col(keys[0]).eqNullSafe(F.col(prefix + keys[0]))
-    for key in keys[1:]:
-        condition = condition & F.col(key).eqNullSafe(F.col(prefix + key))
-    return condition
-
-
-def approx_distinct_by(df: DataFrame, groups: list[str], column: str, name: str, *extra) -> DataFrame:
-    """Per group of ``groups``: ``name`` = distinct values of ``column``, estimated.
+def approx_distinct(column: str):
+    """Estimated number of distinct values of ``column`` (Theta sketch).
 
-    The estimate is HLL++ (``approx_count_distinct``): its registers are a
-    maximum over the hashed values, so it depends only on the set of values,
-    not on their order, repeats or partitioning, and partial sketches merge
-    before the shuffle.  Groups estimated below ``EXACT_BELOW`` are then
-    counted exactly in a second pass that keeps only their rows (joined to
-    the list of small groups, broadcast when Spark measures it small, and
-    always for the single global group) and de-duplicates map-side, so its
-    shuffle is bounded by those groups' distinct values.  NULL group keys
-    form one group.  ``extra`` aggregate columns are computed in the first
-    pass and returned alongside.
+    The sketch retains the smallest hashes of the values seen, so its result
+    is a function of the set of values alone: row order, repeats and
+    partitioning do not change it.  Partial sketches are merged before the
+    shuffle, so a hot value or group costs one sketch per map task.  The
+    sketch skips empty strings, so every value gets the same one-character
+    prefix first: the empty string then counts as a value like any other.
     """
-    keys = groups or ["_all"]
-    keyed = df if groups else df.withColumn("_all", F.lit(0))
-    first = keyed.groupBy(*keys).agg(F.approx_count_distinct(column, SKETCH_RSD).alias("_estimate"), *extra)
-    small = first.where(F.col("_estimate") < EXACT_BELOW).select(*[F.col(k).alias("_small_" + k) for k in keys])
-    if not groups:
-        small = F.broadcast(small)
-    exact = (
-        keyed.join(small, _same_keys(keys, "_small_"), "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(column).alias("_exact"))
-        .select(*[F.col(k).alias("_exact_" + k) for k in keys], "_exact")
-    )
-    joined = first.join(exact, _same_keys(keys, "_exact_"), "left")
-    value = F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(name)
-    others = [c for c in first.columns if c not in (*keys, "_estimate")]
-    return joined.select(*groups, value, *others)
+    prefixed = F.concat(F.lit("#"), F.col(column).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(prefixed, SKETCH_LG_ENTRIES))
 
 
 def approx_unique_events(messages: DataFrame, id_column: str = "id") -> DataFrame:
-    valid = with_id(messages, id_column).select(id_column)
-    return approx_distinct_by(valid, [], id_column, "approx_unique_events")
+    valid = with_id(messages, id_column)
+    return valid.agg(approx_distinct(id_column).alias("approx_unique_events"))
 
 
 def approx_unique_events_by(messages: DataFrame, key, name: str, id_column: str = "id") -> DataFrame:
     """Per value of ``key``: estimated distinct ids and the exact message count."""
-    valid = with_id(messages, id_column).select(key.alias(name), id_column)
-    return approx_distinct_by(valid, [name], id_column, "approx_events", F.count(F.lit(1)).alias("messages"))
+    valid = with_id(messages, id_column).withColumn(name, key)
+    return valid.groupBy(name).agg(
+        approx_distinct(id_column).alias("approx_events"),
+        F.count(F.lit(1)).alias("messages"),
+    )

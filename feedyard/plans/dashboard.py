@@ -179,6 +179,16 @@ TOP_VENUE_COUNTRIES_SQL = _RANKING.format(path="venue.country", name="venue_coun
 TOTAL_MESSAGES_SQL = "SELECT count(*) AS total_events FROM event_messages WHERE id IS NOT NULL"
 UNIQUE_EVENTS_SQL = "SELECT count(DISTINCT id) AS unique_events FROM event_messages WHERE id IS NOT NULL"
 
+# The distinct-id sketch is exact below 16,384 distinct ids per group, so on
+# tables of that size the estimates equal these exact counts.
+APPROX_UNIQUE_EVENTS_SQL = (
+    "SELECT count(DISTINCT id) AS approx_unique_events FROM event_messages WHERE id IS NOT NULL"
+)
+APPROX_UNIQUE_EVENTS_BY_CATEGORY_SQL = """
+SELECT "group".category.name AS category_name, count(DISTINCT id) AS approx_events, count(*) AS messages
+FROM event_messages WHERE id IS NOT NULL GROUP BY 1
+"""
+
 
 def dashboard_sql(source: str, as_of: dt.date) -> str:
     """DuckDB SQL of :func:`dashboard` over a relation with message columns."""

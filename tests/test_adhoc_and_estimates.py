@@ -49,7 +49,7 @@ def test_estimates_within_five_percent(spark, data_root):
         (want,) = next(iter(exact))
         got = d.approx_unique_events(spark, root).collect()[0][0]
         assert abs(got - want) <= 0.05 * want
-        if want < 100:
+        if want < 16384:
             assert got == want
 
 
@@ -67,7 +67,7 @@ def test_estimates_per_category(spark, medium):
     for name, (approx, messages) in got.items():
         distinct, total = exact[name]
         assert messages == total
-        assert approx == distinct if distinct < 100 else abs(approx - distinct) <= 0.05 * distinct
+        assert approx == distinct if distinct < 16384 else abs(approx - distinct) <= 0.05 * distinct
 
 
 def test_estimate_ignores_order_repeats_and_partitioning(spark):
@@ -85,4 +85,12 @@ def test_estimate_ignores_order_repeats_and_partitioning(spark):
         }
         assert len(seen) == 1
         (estimate,) = seen
-        assert abs(estimate - n) <= 0.05 * n and (n >= 1000 or estimate == n)
+        assert abs(estimate - n) <= 0.05 * n and (n >= 16384 or estimate == n)
+
+
+def test_empty_string_is_an_id(spark):
+    from feedyard.operators.totals import approx_unique_events
+
+    # Made-up ids: the empty string, a space and repeats.
+    ids = spark.createDataFrame([("",), (" ",), ("",), ("a",), (None,)], "id string")
+    assert approx_unique_events(ids).first()[0] == 3

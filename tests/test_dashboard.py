@@ -22,6 +22,8 @@ RANKING_QUERIES = [
     (d.unique_events, d.UNIQUE_EVENTS_SQL),
     (d.report_period, d.REPORT_PERIOD_SQL),
     (d.preview_messages, d.PREVIEW_MESSAGES_SQL),
+    (d.approx_unique_events, d.APPROX_UNIQUE_EVENTS_SQL),
+    (d.approx_unique_events_by_category, d.APPROX_UNIQUE_EVENTS_BY_CATEGORY_SQL),
 ]
 
 
