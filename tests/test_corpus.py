@@ -191,3 +191,19 @@ def test_status_features_against_brute_force(spark, medium):
     got = {(r.line_id, r.bucket): (r.status, r.weight) for r in ft.status_training_hashed_features(spark, medium).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
+
+
+def test_cleaning_laws(spark, medium):
+    words = c.stop_words(spark, medium)
+    once = c.clean_descriptions(spark, medium).where("cleaned IS NOT NULL")
+    twice = once.select("extract_row", tx.clean_description(F.col("cleaned"), words).alias("cleaned"))
+    assert once.exceptAll(twice).count() == 0
+    bad = once.where(~F.col("cleaned").rlike("^([a-z]+( [a-z]+)*)?$"))
+    assert bad.count() == 0
+
+
+def test_drop_incomplete_twice_changes_nothing(spark, medium):
+    from feedyard.operators.labels import drop_incomplete
+
+    once = c.drop_incomplete_rows(spark, medium)
+    assert drop_incomplete(once).exceptAll(once).count() == 0 and once.count() == drop_incomplete(once).count()
