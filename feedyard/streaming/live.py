@@ -1,9 +1,13 @@
 """Live dashboard figures maintained by stateful streaming aggregations.
 
-State lives in the checkpoint's state store, partitioned by key across the
-cluster, so counts survive restarts and the distinct-id set is never held by
-one task.  Each batch's complete result (one row per metric or category) is
-written by a replay-safe sink; readers take the latest batch.
+Raw lines are parsed once by a stream that writes valid messages to a
+Parquet file sink (exactly once, through the sink's log); the live figures
+are streams over those messages, so every consumer reads columns instead of
+parsing JSON again.  State lives in the checkpoint's state store,
+partitioned by key across the cluster, so counts survive restarts and the
+distinct-id set is never held by one task.  Each batch's complete result
+(one row per metric or category) is written by a replay-safe sink; readers
+take the latest batch.
 """
 
 from __future__ import annotations
@@ -11,31 +15,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from feedyard.functions.feed import classify_lines, valid_lines
+from feedyard.functions.feed import classify_lines, expand_message, valid_lines
 from feedyard.operators.ranking import rank_counts
 from feedyard.plans.feed import CLASSIFIED_FEED_SQL
+from feedyard.schema import MESSAGE_TYPE
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import stream_feed_lines
 from feedyard.streaming.batches import read_last_batch, run_to_end, write_batch
 
 
-def running_totals(lines: DataFrame) -> DataFrame:
-    """Streaming ``(metric, count)``: all valid lines, and distinct ids among them.
+MESSAGE_SCHEMA = StructType(
+    [StructField("line_id", LongType()), StructField("arrival_ts", TimestampType()), *MESSAGE_TYPE.fields]
+)
+
+
+def start_parsed_messages(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Parse a stream of feed lines once and append its valid messages to ``out``."""
+    messages = expand_message(valid_lines(classify_lines(lines)), "line_id", "arrival_ts")
+    writer = messages.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(out)
+
+
+def message_stream(spark: SparkSession, messages: str) -> DataFrame:
+    """The valid messages written by :func:`start_parsed_messages`, as a stream."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(messages)
+
+
+def running_totals(messages: DataFrame) -> DataFrame:
+    """Streaming ``(metric, count)``: all valid messages, and distinct ids among them.
 
     Distinct ids come from a streaming de-duplication on the id, whose state
     is the set of ids seen so far, spread over the state store's partitions.
     """
-    valid = valid_lines(classify_lines(lines)).select(F.col("message.id").alias("id"))
-    every = valid.select(F.lit("total_events").alias("metric"), "id")
-    first = valid.dropDuplicates(["id"]).select(F.lit("unique_events").alias("metric"), "id")
+    ids = messages.select("id")
+    every = ids.select(F.lit("total_events").alias("metric"), "id")
+    first = ids.dropDuplicates(["id"]).select(F.lit("unique_events").alias("metric"), "id")
     return every.unionByName(first).groupBy("metric").count()
 
 
-def category_counts(lines: DataFrame) -> DataFrame:
+def category_counts(messages: DataFrame) -> DataFrame:
     """Streaming message counts per exact category name (NULL is a name of its own)."""
-    valid = valid_lines(classify_lines(lines))
-    return valid.groupBy(F.col("message.group.category.name").alias("category_name")).count()
+    return messages.groupBy(F.col("group.category.name").alias("category_name")).count()
 
 
 def _start_complete(agg: DataFrame, out: str, checkpoint: str, shape, available_now: bool) -> StreamingQuery:
@@ -60,12 +83,19 @@ def read_message_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def streaming_message_counts(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def parse_feed_stream(spark: SparkSession, root: str, base: str) -> str:
+    """Parse ``feed_lines`` as a stream into ``<base>/messages``; return that folder."""
+    messages = f"{base}/messages"
+    run_to_end(start_parsed_messages(stream_feed_lines(spark, root), messages, f"{base}/parse-checkpoint"))
+    return messages
+
+
+def streaming_message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the live totals over ``feed_lines`` as a stream; return the final row."""
     base = fresh_dir(spark, "live-totals")
-    out = out or f"{base}/totals"
-    run_to_end(start_message_counts(stream_feed_lines(spark, root), out, checkpoint or f"{base}/checkpoint"))
-    return read_message_counts(spark, out)
+    messages = parse_feed_stream(spark, root, base)
+    run_to_end(start_message_counts(message_stream(spark, messages), f"{base}/totals", f"{base}/checkpoint"))
+    return read_message_counts(spark, f"{base}/totals")
 
 
 def start_top_categories(lines: DataFrame, out: str, checkpoint: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
@@ -74,12 +104,12 @@ def start_top_categories(lines: DataFrame, out: str, checkpoint: str, k: int = 1
     )
 
 
-def streaming_top_categories(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def streaming_top_categories(spark: SparkSession, root: str) -> DataFrame:
     """Run the live top-ten categories over ``feed_lines`` as a stream; return the final ranking."""
     base = fresh_dir(spark, "live-categories")
-    out = out or f"{base}/top"
-    run_to_end(start_top_categories(stream_feed_lines(spark, root), out, checkpoint or f"{base}/checkpoint"))
-    return read_last_batch(spark, out)
+    messages = parse_feed_stream(spark, root, base)
+    run_to_end(start_top_categories(message_stream(spark, messages), f"{base}/top", f"{base}/checkpoint"))
+    return read_last_batch(spark, f"{base}/top")
 
 
 # Expected results as SQL for DuckDB.

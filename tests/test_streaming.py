@@ -92,11 +92,13 @@ def test_incremental_tables_equal_batch_and_replay_adds_nothing(spark, medium, s
 
 def test_live_totals_and_categories_survive_restarts(spark, medium, scratch):
     drip = FeedDrip(spark, medium)
-    totals, top = f"{scratch}/live/totals", f"{scratch}/live/top"
+    messages, totals, top = f"{scratch}/live/messages", f"{scratch}/live/totals", f"{scratch}/live/top"
     for n in (1, 3, 4, 4):
         drip.release(n)
-        run_to_end(live.start_message_counts(drip.stream(spark), totals, f"{scratch}/live/ck1"))
-        run_to_end(live.start_top_categories(drip.stream(spark), top, f"{scratch}/live/ck2"))
+        run_to_end(live.start_parsed_messages(drip.stream(spark), messages, f"{scratch}/live/ck0"))
+        parsed = live.message_stream(spark, messages)
+        run_to_end(live.start_message_counts(parsed, totals, f"{scratch}/live/ck1"))
+        run_to_end(live.start_top_categories(live.message_stream(spark, messages), top, f"{scratch}/live/ck2"))
     assert_same_rows(live.read_message_counts(spark, totals), medium, live.STREAMING_MESSAGE_COUNTS_SQL)
     assert_same_rows(spark.read.parquet(top).where(
         F.col("batch_id") == spark.read.parquet(top).agg(F.max("batch_id")).first()[0]
