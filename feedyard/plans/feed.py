@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
@@ -99,6 +99,22 @@ def hourly_message_volume(spark: SparkSession, root: str) -> DataFrame:
     return hourly.withColumn("rejected", F.col("lines") - F.col("valid"))
 
 
+def hourly_top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per UTC arrival hour: the ``k`` categories with the most valid feed messages.
+
+    Counts per (hour, category) are combined map-side; the per-hour cut is a
+    row-number filter that Spark applies as a group limit before the shuffle
+    by hour, so at most ``k`` rows per hour and map task move.
+    """
+    messages = feed_messages(spark, root).select(
+        utc_hour_start("arrival_ts").alias("hour_start"), F.col("group.category.name").alias("category_name")
+    )
+    counts = messages.groupBy("hour_start", "category_name").count()
+    order = Window.partitionBy("hour_start").orderBy(F.col("count").desc(), F.col("category_name").asc_nulls_last())
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("hour_start", F.col("rank").cast("int"), "category_name", "count")
+
+
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
     return redelivered(feed(spark, root))
 
@@ -239,6 +255,16 @@ FROM ({CLASSIFIED_FEED_SQL})
 GROUP BY 1
 """
 
+HOURLY_TOP_CATEGORIES_SQL = f"""
+WITH m AS (SELECT to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour_start,
+                  {json_text('group.category.name')} AS category_name
+           FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL),
+c AS (SELECT hour_start, category_name, count(*) AS count FROM m GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, category_name ASC NULLS LAST)
+                AS INTEGER) AS rank FROM c)
+SELECT hour_start, rank, category_name, count FROM r WHERE rank <= 10
+"""
+
 REDELIVERED_LINES_SQL = """
 SELECT min(line_id) AS first_line_id, count(*) AS copies, min(arrival_ts) AS first_arrival,
        max(arrival_ts) AS last_arrival

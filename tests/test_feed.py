@@ -18,6 +18,7 @@ FEED_QUERIES = [
     (f.quarantine_summary, f.QUARANTINE_SUMMARY_SQL),
     (f.hourly_message_volume, f.HOURLY_MESSAGE_VOLUME_SQL),
     (f.redelivered_lines, f.REDELIVERED_LINES_SQL),
+    (f.hourly_top_categories, f.HOURLY_TOP_CATEGORIES_SQL),
     (f.status_training_set, f.STATUS_TRAINING_SET_SQL),
     (f.category_training_set, f.CATEGORY_TRAINING_SET_SQL),
     (f.status_label_counts, f.STATUS_LABEL_COUNTS_SQL),
