@@ -53,9 +53,6 @@ BLANK_PATTERN = f"^[{WHITE_SPACE}]*\\z"
 END_MARKER_JSON = '"\\u0000end"'
 END_MARKER = "\u0000end"
 
-REASONS = ("blank", "malformed", "missing_id")
-
-
 def _text_paths(struct: StructType, prefix: str) -> list[str]:
     paths = []
     for field in struct.fields:
