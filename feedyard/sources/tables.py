@@ -17,17 +17,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, schema: str | StructType, max_files: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: str | StructType,
+    max_files: int | None = None,
+    single_file: bool | None = None,
+) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream of new files.
 
     The table may be a single file or a folder of part files; new files that
-    appear later are picked up by the next micro-batch.
+    appear later are picked up by the next micro-batch.  ``single_file``
+    states the layout; when it is None the layout is found by listing the
+    table, which for a large folder is worth skipping by passing False.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
-    if _is_single_file(spark, path, name):
+    if single_file is None:
+        single_file = _is_single_file(spark, path, name)
+    if single_file:
         # A file stream source watches folders: watch the parent, filtered to this file.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
@@ -38,9 +49,11 @@ def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
 
 
-def stream_feed_lines(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+def stream_feed_lines(
+    spark: SparkSession, root: str, max_files: int | None = None, single_file: bool | None = None
+) -> DataFrame:
     """The ``feed_lines`` table under ``root`` as a stream."""
-    return stream_table(spark, root, "feed_lines", FEED_LINE_SCHEMA, max_files)
+    return stream_table(spark, root, "feed_lines", FEED_LINE_SCHEMA, max_files, single_file)
 
 
 def scan_json(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
