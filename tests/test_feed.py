@@ -105,8 +105,11 @@ def test_classification_survives_repartitioning(spark, medium):
 
 
 def test_each_line_is_parsed_once(spark, medium):
-    plan = f.valid_messages(spark, medium)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    from tests.test_plans import plan_text
+
+    plan = plan_text(f.valid_messages(spark, medium))
+    tree = plan.split("\n\n")[0]
+    assert plan.count("from_json(") == 1 and tree.count("Generate") == 1
 
 
 def test_split_keeps_events_together_and_near_30_percent(spark, medium):
