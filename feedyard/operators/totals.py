@@ -40,6 +40,7 @@ def approx_distinct(column: str):
 
 
 def approx_unique_events(messages: DataFrame, id_column: str = "id") -> DataFrame:
+    """One row: the estimated number of distinct ids among messages with an id."""
     valid = with_id(messages, id_column)
     return valid.agg(approx_distinct(id_column).alias("approx_unique_events"))
 

@@ -25,10 +25,12 @@ SPLIT_SEED = 123
 
 
 def extract(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled description export under ``root``."""
     return read_table(spark, root, "description_extract")
 
 
 def stop_words(spark: SparkSession, root: str) -> list[str]:
+    """The stop-word list under ``root`` (a fixed, bounded table)."""
     return tx.load_stop_words(read_table(spark, root, "stop_words"))
 
 
@@ -59,6 +61,7 @@ def training_rows(export: DataFrame, words: list[str]) -> DataFrame:
 
 
 def category_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Two-class, complete export rows with cleaned text and the tech (1) / outdoors (0) label."""
     return training_rows(extract(spark, root), stop_words(spark, root)).select("extract_row", "cleaned", "category_bin")
 
 
@@ -75,45 +78,54 @@ def split_training_rows(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
 
 
 def split_75_25(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Reproducible 75/25 train/test side of each training row, by event id."""
     rows = training_rows(extract(spark, root), stop_words(spark, root))
     return split_training_rows(rows, seed).select("extract_row", "side")
 
 
 def strip_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Export descriptions without tags, scripts, styles and comments, entities decoded."""
     return extract(spark, root).select("extract_row", tx.strip_markup(F.col("description")).alias("text"))
 
 
 def letter_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Lower-case ASCII-letter tokens of each stripped description."""
     text = tx.strip_markup(F.col("description"))
     return extract(spark, root).select("extract_row", tx.letter_tokens(text).alias("tokens"))
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
+    """Letter tokens without stop words, order and repeats kept."""
     tokens = tx.letter_tokens(tx.strip_markup(F.col("description")))
     words = stop_words(spark, root)
     return extract(spark, root).select("extract_row", tx.remove_stop_words(tokens, words).alias("tokens"))
 
 
 def clean_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned descriptions: stripped, letter tokens, no stop words, single spaces."""
     words = stop_words(spark, root)
     return extract(spark, root).select("extract_row", tx.clean_description(F.col("description"), words).alias("cleaned"))
 
 
 def regex_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Raw descriptions split on white space, commas, full stops and double quotes."""
     rows = extract(spark, root).where(F.col("description").isNotNull())
     return rows.select("extract_row", tx.regex_tokens(F.col("description")).alias("words"))
 
 
 def whitespace_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Raw descriptions split at each white-space character."""
     rows = extract(spark, root).where(F.col("description").isNotNull())
     return rows.select("extract_row", tx.whitespace_tokens(F.col("description")).alias("words"))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, and type and non-NULL count per column, of the export."""
     return profile(extract(spark, root))
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per non-NULL category of the export, largest first."""
     return frequency(extract(spark, root), "category")
 
 

@@ -71,6 +71,7 @@ def feed_versions(messages: DataFrame) -> DataFrame:
 
 
 def all_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Archive messages and valid feed lines as versions of the same entities."""
     return archive_versions(spark, root).unionByName(feed_versions(feed_messages(spark, root)))
 
 
@@ -82,6 +83,7 @@ def event_rows(versions: DataFrame) -> DataFrame:
 
 
 def current_events_of(versions: DataFrame) -> DataFrame:
+    """Latest version per event id, keeping the version order for later merges."""
     return latest(event_rows(versions), "event_id", list(EVENT_PAYLOAD))
 
 
@@ -98,6 +100,7 @@ def current_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_groups_of(versions: DataFrame) -> DataFrame:
+    """Latest attributes per group id."""
     rows = versions.select(
         F.col("group.id").alias("group_id"), *[F.col(p).alias(n) for n, p in GROUP_PAYLOAD.items()], "_version"
     )
@@ -110,6 +113,7 @@ def current_groups(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def current_categories_of(versions: DataFrame) -> DataFrame:
+    """Latest name and short name per category id."""
     rows = versions.select(
         F.col("group.category.id").alias("category_id"),
         *[F.col(p).alias(n) for n, p in CATEGORY_PAYLOAD.items()],

@@ -38,6 +38,7 @@ DEFAULT_REPORT_TIME = dt.datetime(2026, 3, 15, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
+    """The message archive under ``root``."""
     return read_table(spark, root, "event_messages")
 
 
@@ -48,42 +49,52 @@ def ranking(messages: DataFrame, metric: str, k: int = 10) -> DataFrame:
 
 
 def top_event_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ten event names with the most valid archive messages."""
     return ranking(archive(spark, root), "top_event_names")
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Ten category names with the most valid archive messages."""
     return ranking(archive(spark, root), "top_categories")
 
 
 def top_group_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ten group names with the most valid archive messages."""
     return ranking(archive(spark, root), "top_group_names")
 
 
 def top_group_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Ten group cities with the most valid archive messages."""
     return ranking(archive(spark, root), "top_group_cities")
 
 
 def top_group_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Ten group countries with the most valid archive messages."""
     return ranking(archive(spark, root), "top_group_countries")
 
 
 def top_venue_names(spark: SparkSession, root: str) -> DataFrame:
+    """Ten venue names with the most valid archive messages."""
     return ranking(archive(spark, root), "top_venue_names")
 
 
 def top_venue_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Ten venue cities with the most valid archive messages."""
     return ranking(archive(spark, root), "top_venue_cities")
 
 
 def top_venue_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Ten venue countries with the most valid archive messages."""
     return ranking(archive(spark, root), "top_venue_countries")
 
 
 def total_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Number of archive messages with an id, repeats and versions included."""
     return with_id(archive(spark, root)).agg(F.count(F.lit(1)).alias("total_events"))
 
 
 def unique_events(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct event ids in the archive."""
     return with_id(archive(spark, root)).agg(F.count_distinct("id").alias("unique_events"))
 
 
@@ -130,6 +141,7 @@ def dashboard_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 
 
 def read_snapshot(spark: SparkSession, path: str, as_of: dt.date) -> DataFrame:
+    """The rows of one report date from a snapshot table."""
     snap = spark.read.parquet(path).where(F.col("as_of") == F.lit(as_of))
     return snap.select("metric", "rank", "value", "count", F.col("as_of").cast("date").alias("as_of"))
 

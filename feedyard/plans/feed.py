@@ -29,10 +29,12 @@ SPLIT_SEED = 123
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed lines under ``root``."""
     return read_table(spark, root, "feed_lines")
 
 
 def classified_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines with their validation reason and parsed message."""
     return classify_lines(feed(spark, root))
 
 
@@ -81,6 +83,7 @@ def quarantine_feed_lines(spark: SparkSession, root: str, table: str | None = No
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rejected feed lines per reason."""
     return quarantine_feed_lines(spark, root).groupBy("reason").count()
 
 
@@ -116,6 +119,7 @@ def hourly_top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines whose exact text arrived more than once."""
     return redelivered(feed(spark, root))
 
 
@@ -132,6 +136,7 @@ def status_labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed feed descriptions labelled upcoming (0) or suggested (1)."""
     return status_labelled(spark, root).select("line_id", "description", "status")
 
 
@@ -148,10 +153,12 @@ def category_labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed feed descriptions labelled outdoors/adventure (0) or tech (1)."""
     return category_labelled(spark, root).select("line_id", "description", "label")
 
 
 def status_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per status label, largest first."""
     counts = status_training_set(spark, root).groupBy("status").count()
     return counts.orderBy(F.col("count").desc(), F.col("status").asc())
 

@@ -26,18 +26,22 @@ def archive_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def events_table(spark: SparkSession, root: str) -> DataFrame:
+    """Archive messages as the 13-column events table, keyed by ``msg_id``."""
     return archive_table(spark, root, "events")
 
 
 def categories_table(spark: SparkSession, root: str) -> DataFrame:
+    """Archive messages as category rows, keyed by ``msg_id``."""
     return archive_table(spark, root, "categories")
 
 
 def groups_table(spark: SparkSession, root: str) -> DataFrame:
+    """Archive messages as group rows, keyed by ``msg_id``."""
     return archive_table(spark, root, "groups")
 
 
 def venues_table(spark: SparkSession, root: str) -> DataFrame:
+    """Archive messages as venue rows, keyed by ``msg_id``."""
     return archive_table(spark, root, "venues")
 
 

@@ -19,6 +19,7 @@ def batch_path(table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 

@@ -35,6 +35,7 @@ def apply_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 
 def start_incremental_etl(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the incremental ETL of a stream of feed lines into the tables under ``out``."""
     writer = lines.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, out)).option(
         "checkpointLocation", checkpoint
     )

@@ -72,10 +72,12 @@ def _start_complete(agg: DataFrame, out: str, checkpoint: str, shape, available_
 
 
 def start_message_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the live totals over a stream of parsed messages."""
     return _start_complete(running_totals(lines), out, checkpoint, lambda df: df, available_now)
 
 
 def read_message_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The latest live totals as one row."""
     latest = read_last_batch(spark, out)
     return latest.agg(
         F.coalesce(F.max(F.when(F.col("metric") == "total_events", F.col("count"))), F.lit(0)).alias("total_events"),
@@ -99,6 +101,7 @@ def streaming_message_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_top_categories(lines: DataFrame, out: str, checkpoint: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Start the live top-k categories over a stream of parsed messages."""
     return _start_complete(
         category_counts(lines), out, checkpoint, lambda df: rank_counts(df, "category_name", k), available_now
     )

@@ -33,6 +33,7 @@ def _version_path(out: str, batch_id: int) -> str:
 
 
 def apply_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Merge one micro-batch of feed lines into the previous version and write this batch's version."""
     spark = batch.sparkSession
     previous = spark.read.parquet(_version_path(out, batch_id - 1))
     versions = feed_versions(expand_message(valid_lines(classify_lines(batch)), "line_id", "arrival_ts"))
@@ -46,6 +47,7 @@ def write_seed(current: DataFrame, out: str) -> None:
 
 
 def start_upsert(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the streaming upsert of feed lines into the current-events table under ``out``."""
     writer = lines.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, out)).option(
         "checkpointLocation", checkpoint
     )
