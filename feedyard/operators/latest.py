@@ -36,7 +36,8 @@ def latest(rows: DataFrame, key: str, payload: list[str]) -> DataFrame:
     """One row per non-NULL ``key``: ``key``, the winner's payload and ``_version``."""
     best = F.max(F.struct("_version", *payload)).alias("_best")
     grouped = rows.where(F.col(key).isNotNull()).groupBy(key).agg(best)
-    return grouped.select(key, *[F.col(f"_best.{c}").alias(c) for c in payload], F.col("_best._version").alias("_version"))
+    fields = [F.col(f"_best.{c}").alias(c) for c in payload]
+    return grouped.select(key, *fields, F.col("_best._version").alias("_version"))
 
 
 def merge_latest(current: DataFrame, changes: DataFrame, key: str, payload: list[str]) -> DataFrame:

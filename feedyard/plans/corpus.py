@@ -104,7 +104,8 @@ def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
 def clean_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned descriptions: stripped, letter tokens, no stop words, single spaces."""
     words = stop_words(spark, root)
-    return extract(spark, root).select("extract_row", tx.clean_description(F.col("description"), words).alias("cleaned"))
+    cleaned = tx.clean_description(F.col("description"), words)
+    return extract(spark, root).select("extract_row", cleaned.alias("cleaned"))
 
 
 def regex_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -133,7 +133,9 @@ def dashboard(messages: DataFrame, as_of: dt.date) -> DataFrame:
     return totals.unionByName(ranks).withColumn("as_of", F.lit(as_of))
 
 
-def dashboard_snapshot(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, snapshots: str | None = None) -> DataFrame:
+def dashboard_snapshot(
+    spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, snapshots: str | None = None
+) -> DataFrame:
     """Write the dated dashboard into a snapshot table and return that date's rows."""
     target = snapshots or fresh_dir(spark, "dashboard-snapshots")
     write_dated(dashboard(archive(spark, root), as_of), target, "as_of")

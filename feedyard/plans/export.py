@@ -23,7 +23,9 @@ SAMPLE_FRACTION = 0.4
 EXPORT_SCHEMA = "msg_id BIGINT, event_id STRING, category STRING, status STRING, description STRING"
 
 
-def sample_messages(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_messages(
+    spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """A reproducible sample of archive messages, each kept with probability ``fraction``."""
     messages = read_table(spark, root, "event_messages").select("msg_id", "id", "status", "description")
     return sample_rows(messages, "msg_id", fraction, seed)

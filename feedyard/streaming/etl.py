@@ -48,7 +48,9 @@ def read_message_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return {name: read_batches(spark, f"{out}/{name}") for name in TABLES}
 
 
-def incremental_message_tables(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def incremental_message_tables(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Run the incremental ETL over ``feed_lines`` as a stream; return the events table."""
     base = fresh_dir(spark, "incremental-tables")
     out = out or f"{base}/tables"

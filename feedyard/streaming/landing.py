@@ -51,7 +51,9 @@ def read_landed(spark: SparkSession, store: str) -> DataFrame:
     return landed.select("line_id", "value", *[F.col(c).cast("int").alias(c) for c in HOUR_COLUMNS])
 
 
-def land_feed_hourly(spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def land_feed_hourly(
+    spark: SparkSession, root: str, store: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Land ``feed_lines`` as a stream into an hourly store and return the landed rows."""
     base = fresh_dir(spark, "landing")
     store = store or f"{base}/store"
