@@ -60,3 +60,13 @@ def test_rankings_push_the_id_filter_and_prune_columns(spark, medium):
 def test_snapshot_limits_each_ranking_before_its_shuffle(spark, medium):
     plan = plan_text(dashboard.dashboard(dashboard.archive(spark, medium), dashboard.DEFAULT_AS_OF))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_snapshot_totals_read_only_the_id(spark, medium):
+    plan = plan_text(dashboard.dashboard(dashboard.archive(spark, medium), dashboard.DEFAULT_AS_OF))
+    assert "ReadSchema: struct<id:string>" in plan
+
+
+def test_count_vectors_broadcast_only_the_vocabulary(spark, medium):
+    tree = plan_text(features.count_vectors(spark, medium)).split("\n\n")[0]
+    assert tree.count("BroadcastExchange") == 1 and "TakeOrderedAndProject" in tree
