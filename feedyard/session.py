@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,25 +10,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder for working files.
 
-    On a cluster the setting must name storage every executor can reach
-    (HDFS, an object store); a missing setting is an error there.  Only a
-    ``local[...]`` session without the setting gets a scratch folder of its
-    own, which is then recorded in the session for later jobs.
+    It is the one named by ``spark.checkpoint.dir``; without that setting, the
+    session's warehouse folder.  On a cluster both must name storage that every
+    executor can reach (HDFS, an object store).
     """
     sc = spark.sparkContext
-    root = sc.getConf().get(CHECKPOINT_CONF) or sc.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage so jobs can "
-            "write tables and streaming checkpoints that survive executor loss"
-        )
-    root = tempfile.mkdtemp(prefix="feedyard-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    root = sc.getConf().get(CHECKPOINT_CONF) or sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
