@@ -7,7 +7,10 @@ texts joined by a chain of links form one class.  The join works in regions:
    for them.  The first pivots are therefore single shingles: of its shingles, ordered from rare to
    common, a text belongs to as many of the first as a text within 0.2 could lack, plus one.  Linked texts
    always meet in one of these.  Regions with the same first text are one region.
-2. Within a region, far-apart texts become pivots, each text belongs to the nearest, and by the triangle
+2. Counting a set's shingles in each of 256 fixed parts of all shingles gives its distances to 256 more pivots.
+   By the triangle inequality the counts of linked sets differ by a ninth of their joint size at most.  Texts
+   without such a partner leave the region before any text is moved.
+3. Within a region, far-apart texts become pivots, each text belongs to the nearest, and by the triangle
    inequality it is also copied to every pivot that is at most 0.4 farther.  This repeats until a region
    stays whole, where texts are compared unless a chain already joins them.
 
@@ -53,6 +56,11 @@ def set_number(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall in each of 256 parts, up to 255."""
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8)
+
+
 def _common_shingles(texts: DataFrame, least: int, most: int) -> pa.Table:
     """Up to ``most`` shingles that stand in ``least`` texts or more: their ``count`` and the ``region`` they lead to.
 
@@ -125,8 +133,8 @@ def _signatures(texts: DataFrame, common: pa.Table) -> DataFrame:
                 rest = at[often]
                 rest = rest[np.lexsort((known[rest], counts[rest]))][: first - len(rare)] if len(rare) < first else rest[:0]
                 number = set_number(shingles) if size else None
-                rows.append((number, size, rare.view(np.int64), np.unique(regions[rest])))
-            numbers, sizes, keys, places = zip(*rows, strict=True)
+                rows.append((number, size, sketch(shingles).tobytes(), rare.view(np.int64), np.unique(regions[rest])))
+            numbers, sizes, sketches, keys, places = zip(*rows, strict=True)
             lists = [
                 pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, part)]), pa.int32()), pa.array(np.concatenate(part), pa.int64())
@@ -134,15 +142,49 @@ def _signatures(texts: DataFrame, common: pa.Table) -> DataFrame:
                 for part in (keys, places)
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["content"], pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()), *lists],
-                ["id", "content", "number", "n_shingles", "keys", "regions"],
+                [batch["id"], batch["content"], pa.array(numbers, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches), *lists],
+                ["id", "content", "number", "n_shingles", "sketch", "keys", "regions"],
             )
 
     kind = dict(texts.dtypes)["id"]
-    schema = f"id {kind}, content bigint, number bigint, n_shingles bigint, keys array<bigint>, regions array<bigint>"
+    schema = f"id {kind}, content bigint, number bigint, n_shingles bigint, sketch binary, keys array<bigint>, regions array<bigint>"
     return texts.mapInArrow(sign, schema)
 
 
+def _with_partners(members: DataFrame) -> DataFrame:
+    """Members of regions, without those whose size and sketch rule out every other member."""
+
+    def plausible(rows: list[pa.RecordBatch]) -> pa.Table:
+        table = pa.Table.from_batches(rows)
+        sizes = table["n_shingles"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+        kept = np.zeros(len(sizes), bool)
+        for k in range(len(sizes) - 1):
+            both = sizes[k] + sizes[k + 1 :]
+            near = 9 * np.abs(sizes[k] - sizes[k + 1 :]) <= both
+            near[near] = 9 * np.abs(sketches[k + 1 :][near] - sketches[k]).sum(1, dtype=np.int64) <= both[near]
+            kept[k] |= near.any()
+            kept[k + 1 :] |= near
+        return table.filter(pa.array(kept)).drop_columns(["n_shingles", "sketch"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, region = [], None
+        for batch in batches:
+            regions = batch["region"].to_numpy()
+            cuts = [0, *(np.flatnonzero(regions[1:] != regions[:-1]) + 1).tolist(), len(regions)]
+            for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+                if end > start:
+                    if held and regions[start] != region:
+                        yield from plausible(held).to_batches()
+                        held = []
+                    held.append(batch.slice(start, end - start))
+                    region = regions[start]
+        if held:
+            yield from plausible(held).to_batches()
+
+    return members.repartition("region").sortWithinPartitions("region").mapInArrow(work, members.drop("n_shingles", "sketch").schema)
+
+
 class Region:
     """The texts of one region, joined to classes."""
 
@@ -213,7 +255,7 @@ def _join_regions(members: DataFrame) -> DataFrame:
         joined = Region([found[n][2] for n in numbers.tolist()])
         everyone = np.arange(len(numbers))
         joined.join(everyone)
-        pivot = int(np.searchsorted(numbers, region[0][1]))
+        pivot = min(int(np.searchsorted(numbers, region[0][1])), len(numbers) - 1)
         away = joined.distances(pivot, everyone) > FAR
         return list(zip(numbers.tolist(), numbers[joined.classes].tolist(), away.tolist(), strict=True))
 
@@ -273,11 +315,16 @@ def near_duplicates(
     regions = _stored(regions.where("members > 1"), "region-sizes")
 
     # One text stands for all with the same set.
-    first = signed.where("n_shingles > 0").groupBy("number").agg(F.min(F.struct("id", "content")).alias("first"), F.count("*").alias("rows"))
+    first = signed.where("n_shingles > 0").groupBy("number").agg(
+        F.min(F.struct("id", "content", "n_shingles", "sketch")).alias("first"), F.count("*").alias("rows")
+    )
     sets = _stored(first.select("number", "first.*", "rows"), "sets")
     members = join_group_facts(places, regions, ["region"], "members", "number").where("members is not null")
     parts = F.ceil(F.col("members") / region_size)
     members = members.withColumn("parts", parts).join(sets.drop("rows"), "number")
+    members = members.select("region", "number", "members", "pivot", "parts", "id", "content", "n_shingles", "sketch")
+    split = F.col("members") > region_size
+    members = _stored(_with_partners(members.where(~split)).unionByName(members.where(split).drop("n_shingles", "sketch")), "members")
 
     def with_texts(rows: DataFrame) -> DataFrame:
         source = texts.select(F.col("id").alias("_id"), F.col("content").alias("_content"), "text")
@@ -311,7 +358,7 @@ def near_duplicates(
     numbered = sets.join(classes, "number", "left").withColumn("component", F.coalesce("component", "number"))
     least = numbered.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("members"))
     numbered = join_group_facts(numbered, _stored(least, "classes"), ["component"], "members", "number")
-    facts = _stored(numbered.where("rows > 1 or members > 1").select("number", "rows", "component_id"), "members")
+    facts = _stored(numbered.where("rows > 1 or members > 1").select("number", "rows", "component_id"), "linked-sets")
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("id", "content")).otherwise(F.col("number"))
     rows = signed.select("id", "n_shingles", alone.alias("number"))
     found = join_group_facts(rows, facts, ["number"], "rows", "id")
