@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from feedyard.sources.tables import read_table
 
@@ -175,7 +176,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], tokens], rows.schema.names)
 
     schema = source.schema
-    return source.mapInArrow(work, type(schema)(schema.fields[:-1]).add("tokens", "array<int>"))
+    return source.mapInArrow(work, StructType(schema.fields[:-1]).add("tokens", ArrayType(IntegerType())))
 
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:
@@ -192,7 +193,7 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str =
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
     schema = source.schema
-    return source.mapInArrow(work, type(schema)(list(schema.fields)).add("decoded", "string"))
+    return source.mapInArrow(work, StructType(list(schema.fields)).add("decoded", StringType()))
 
 
 def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:

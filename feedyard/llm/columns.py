@@ -43,5 +43,5 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, keys: list[str], size: s
     dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(
         "_deal", F.when(F.col(f"_hot_{size}").isNull(), 0).otherwise(F.pmod(F.xxhash64(spread), F.lit(1 << 20)) + 1)
     )
-    joined = dealt.join(cold, [*keys, "_deal"], "left")
+    joined = dealt.join(cold.hint("merge"), [*keys, "_deal"], "left")
     return joined.select(*rows.columns, *[F.coalesce(f"_hot_{v}", v).alias(v) for v in values])

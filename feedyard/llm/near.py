@@ -327,8 +327,9 @@ def near_duplicates(
     members = _stored(_with_partners(members.where(~split)).unionByName(members.where(split).drop("n_shingles", "sketch")), "members")
 
     def with_texts(rows: DataFrame) -> DataFrame:
+        # Members grow with the table, so they are shuffled at every size, never broadcast.
         source = texts.select(F.col("id").alias("_id"), F.col("content").alias("_content"), "text")
-        return rows.join(source, F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")))
+        return rows.hint("merge").join(source, F.col("id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")))
 
     own = F.pmod(F.xxhash64("number"), "parts")
     everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)

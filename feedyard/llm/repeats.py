@@ -178,7 +178,7 @@ def remove_repeats(
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc", "start", "bytes"])
 
-    strings = texts.join(wanted, "doc").select("doc", "text", "runs")
+    strings = texts.join(wanted.hint("merge"), "doc").select("doc", "text", "runs")
     strings = strings.mapInArrow(cut, "anchor bigint, doc bigint, start bigint, bytes binary")
     removed = whole.unionByName(_compare_runs(strings, length, chunk)).groupBy("doc").agg(
         F.collect_set(F.struct("start", "end")).alias("removed")
@@ -205,7 +205,7 @@ def remove_repeats(
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_bytes", "spans", "kept"])
 
     schema = f"id {dict(texts.dtypes)['id']}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    joined = texts.join(removed, "doc", "left").select("id", "text", "removed")
+    joined = texts.join(removed.hint("merge"), "doc", "left").select("id", "text", "removed")
     return joined.mapInArrow(apply, schema).withColumnRenamed("id", id_col)
 
 
