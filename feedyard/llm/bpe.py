@@ -53,13 +53,14 @@ class Transducer:
         self.ranks, self.max_steps = ranks, max_steps
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self.steps: dict[bytes, tuple[list[int], State]] = {}
+        self.growth: dict[bytes, tuple[list[bytes], list[bytes]]] = {}
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """Merge neighbours, the pair of lowest rank first, until no pair is a token."""
+    def merge(self, piece: bytes, most: int = 1) -> list[bytes]:
+        """Merge neighbours, the pair of lowest rank first, until no pair is a token or ``most`` parts are left."""
         rank, none = self.ranks.get, len(self.ranks) + 256
         parts = [piece[i : i + 1] for i in range(len(piece))]
         pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-        while pairs and (least := min(pairs)) < none:
+        while len(parts) > most and (least := min(pairs)) < none:
             at = pairs.index(least)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
             del pairs[at]
@@ -78,28 +79,66 @@ class Transducer:
             end = begin
         return ids[::-1]
 
+    def edges(self, token: bytes) -> tuple[list[bytes], list[bytes]]:
+        """What stands at the left and at the right end of ``token`` while it is merged, from a byte to the whole."""
+        found = self.growth.get(token)
+        if found is None:
+            left = right = [token]
+            if len(token) > 1:
+                first, last = self.merge(token, 2)
+                left, right = [*self.edges(first)[0], token], [*self.edges(last)[1], token]
+            found = self.growth[token] = left, right
+        return found
+
+    def stay_apart(self, one: bytes, two: bytes) -> bool:
+        """Whether no merge joins the end of token ``one`` to the beginning of token ``two``.
+
+        Merges go by rank, so both ends grow in order of rank, and a pair across joins if its turn comes first.
+        Tokens that stay apart from their neighbours are the encoding of what they spell.
+        """
+        rank, never = self.ranks.get, 1 << 60
+        ends, beginnings = self.edges(one)[1], self.edges(two)[0]
+        i = j = 0
+        while True:
+            grown = rank(ends[i + 1]) if i + 1 < len(ends) else never
+            other = rank(beginnings[j + 1]) if j + 1 < len(beginnings) else never
+            across = rank(ends[i] + beginnings[j], never)
+            if across < grown and across <= other and across < never:
+                return False
+            if grown == other == never:
+                return True
+            if grown <= other:
+                i += 1
+            else:
+                j += 1
+
+    def last_start(self, read: bytes, state: State) -> int:
+        """Where the last token of ``read`` starts, given the state before its last byte."""
+        _, starts, places = state
+        for place in places:
+            token = read[place:]
+            if token in self.ranks and (not place or self.stay_apart(read[starts[place - 1] : place], token)):
+                return place
+        return len(read) - len(self.merge(read)[-1])
+
     def step(self, state: State, read: bytes) -> tuple[list[int], State]:
         """The tokens that the last byte of ``read`` makes certain, and the next state."""
         size = len(read)
-        starts = (*state[1], size - len(self.merge(read)[-1]))
-        open_ = [place for place in state[2] if read[place:] in self.beginnings]
-        boundaries, place = [size], size
-        while place:
-            place = starts[place - 1]
-            boundaries.append(place)
-        for place in open_:
-            own = {place}
-            while place:
-                place = starts[place - 1]
-                own.add(place)
-            boundaries = [place for place in boundaries if place in own]
-        cut = boundaries[0]
-        open_.append(size)
+        starts = (*state[1], self.last_start(read, state))
+        places = [place for place in state[2] if read[place:] in self.beginnings]
+        cut = 0
+        if not places or places[0]:
+            # Follow every way back; the last boundary that all share is certain.
+            ends = [*places, size]
+            while (least := min(ends)) != (most := max(ends)):
+                ends[ends.index(most)] = starts[most - 1]
+            cut = least
+        places.append(size)
         if cut:
             rest = tuple([max(0, start - cut) for start in starts[cut:]])
-            found = self.tokens(read, starts, cut), (read[cut:], rest, tuple([place - cut for place in open_]))
+            found = self.tokens(read, starts, cut), (read[cut:], rest, tuple([place - cut for place in places]))
         else:
-            found = [], (read, starts, tuple(open_))
+            found = [], (read, starts, tuple(places))
         if len(self.steps) >= self.max_steps:
             self.steps.clear()
         self.steps[read] = found
