@@ -14,26 +14,35 @@ A line is classified as exactly one of:
 
 Spark's JSON reader is lenient in two ways that matter here: it turns any
 JSON value into text for a string field, and it ignores content after the
-first value on a line.  The typed parse (``from_json`` with an explicit
-schema and a corrupt-record column) is therefore paired with one variant
-parse of ``[<line>, <end marker>]``: the line holds exactly one complete value
-only if that array parses with the marker as its second and last element
-(content after the value either breaks the syntax or displaces the marker),
-and every text field is checked to really hold text.  Both are native
-expressions evaluated once per line; no Python runs per row.
+first value on a line.  Text fields are therefore read as variants, whose type
+shows whether they really hold text, and the line is read a second time as an
+array of texts ``[<line>, <end marker>]``, which has the marker as its second
+and last element only if the line holds exactly one value.  A key that occurs
+twice in an object counts with its last value.  Both parses are native
+expressions evaluated once per line; no Python runs per row.  A single text
+field may hold up to 128 MiB, the limit of a variant; a line with a longer one
+is ``malformed`` and kept whole in the quarantine.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from feedyard.schema import MESSAGE_TYPE
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-_PARSE_TYPE = StructType(MESSAGE_TYPE.fields + [StructField(CORRUPT_COLUMN, StringType())])
+
+def _with_variants(kind: DataType) -> DataType:
+    """``kind`` with a variant for every text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_variants(f.dataType)) for f in kind.fields])
+    return VariantType() if isinstance(kind, StringType) else kind
+
+
+_PARSE_TYPE = StructType([*_with_variants(MESSAGE_TYPE).fields, StructField(CORRUPT_COLUMN, StringType())])
 
 # Strict JSON: no single quotes, no NaN/Infinity, no leading zeros.
 JSON_OPTIONS = {
@@ -48,29 +57,29 @@ JSON_OPTIONS = {
 WHITE_SPACE = " \\t\\n\\x0B\\f\\r"
 BLANK_PATTERN = f"^[{WHITE_SPACE}]*\\z"
 
-# Second element appended to every line before the variant parse (a JSON
+# Second element appended to every line before the second parse (a JSON
 # string holding a NUL character and a word).
 END_MARKER_JSON = '"\\u0000end"'
 END_MARKER = "\u0000end"
 
-def _text_paths(struct: StructType, prefix: str) -> list[str]:
-    paths = []
-    for field in struct.fields:
-        path = f"{prefix}.{field.name}"
+
+def _texts(parsed: Column, kind: StructType) -> list[Column]:
+    """Every text field of the message, as a variant."""
+    found = []
+    for field in kind.fields:
         if isinstance(field.dataType, StructType):
-            paths.extend(_text_paths(field.dataType, path))
+            found += _texts(parsed[field.name], field.dataType)
         elif isinstance(field.dataType, StringType):
-            paths.append(path)
-    return paths
+            found.append(parsed[field.name])
+    return found
 
 
-# JSON paths (inside the one-element wrapper array) of every text field.
-TEXT_PATHS = _text_paths(MESSAGE_TYPE, "$[0]")
-
-
-def _holds_text(wrapped: Column, path: str) -> Column:
-    kind = F.schema_of_variant(F.try_variant_get(wrapped, path, "variant"))
-    return F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+def _plain(parsed: Column, kind: DataType) -> Column:
+    """The message with its texts as text."""
+    if isinstance(kind, StructType):
+        fields = [_plain(parsed[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(parsed.isNotNull(), F.struct(*fields))
+    return F.try_variant_get(parsed, "$", "string") if isinstance(kind, StringType) else parsed
 
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -86,19 +95,15 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     # into the filter, so each line is parsed exactly once.
     parses = F.struct(
         F.from_json(text, _PARSE_TYPE, JSON_OPTIONS).alias("_typed"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER_JSON}]"))).alias("_wrapped"),
+        F.from_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER_JSON}]")), "array<string>", JSON_OPTIONS).alias("_wrapped"),
     )
     staged = lines.select("*", F.inline(F.array(parses)))
     typed = F.col("_typed")
     wrapped = F.col("_wrapped")
-    single_value = (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.lit(END_MARKER))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
+    single_value = (F.size(wrapped) == 2) & F.get(wrapped, F.lit(1)).eqNullSafe(F.lit(END_MARKER))
     texts_ok = F.lit(True)
-    for path in TEXT_PATHS:
-        texts_ok = texts_ok & _holds_text(wrapped, path)
+    for field in _texts(typed, MESSAGE_TYPE):
+        texts_ok = texts_ok & F.coalesce(F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(True))
     well_formed = typed.isNotNull() & typed[CORRUPT_COLUMN].isNull() & single_value & texts_ok
     blank = text.isNull() | text.rlike(BLANK_PATTERN)
     # Both flags are computed once here and read twice below.
@@ -108,9 +113,9 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     reason = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(~F.col("_ok"), F.lit("malformed"))
-        .when(typed["id"].isNull(), F.lit("missing_id"))
+        .when(F.try_variant_get(typed["id"], "$", "string").isNull(), F.lit("missing_id"))
     )
-    message = F.when(F.col("_ok"), typed.dropFields(CORRUPT_COLUMN))
+    message = F.when(F.col("_ok"), _plain(typed, MESSAGE_TYPE))
     return (
         flagged.withColumn("reason", reason)
         .withColumn("message", message)

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 def redelivered(lines: DataFrame, value: str = "value", seq: str = "line_id", arrival: str = "arrival_ts") -> DataFrame:
     """One row per byte-exact value seen on two or more lines.
 
-    Lines are first counted by a 64-bit hash of their value, so the first
-    shuffle moves eight bytes per line instead of its text.  Only lines whose
-    hash repeats are then grouped by the exact value, which also separates any
-    hash collision.  Both steps aggregate map-side, so one value repeated on a
-    third of all lines is collapsed before it is shuffled.
+    Lines are told apart by the SHA-256 of their value, so the one shuffle
+    moves 32 bytes per distinct line instead of its text, and a value repeated
+    on a third of all lines is collapsed before it.
     """
-    hashed = lines.withColumn("_h", F.xxhash64(F.col(value)))
-    repeated = hashed.groupBy("_h").count().where(F.col("count") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    grouped = candidates.groupBy(value).agg(
+    grouped = lines.groupBy(F.unhex(F.sha2(F.col(value), 256)).alias("digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(seq).alias("first_line_id"),
         F.min(arrival).alias("first_arrival"),

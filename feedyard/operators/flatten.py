@@ -19,26 +19,6 @@ def flat_table(messages: DataFrame, table: str, *keys: str) -> DataFrame:
     return messages.select(*keys, *[F.col(path).alias(name) for name, path in columns])
 
 
-def events_table(messages: DataFrame, *keys: str) -> DataFrame:
-    """The 13-column events table at message grain."""
-    return flat_table(messages, "events", *keys)
-
-
-def categories_table(messages: DataFrame, *keys: str) -> DataFrame:
-    """Category id, name and short name at message grain."""
-    return flat_table(messages, "categories", *keys)
-
-
-def groups_table(messages: DataFrame, *keys: str) -> DataFrame:
-    """Group fields and category id at message grain."""
-    return flat_table(messages, "groups", *keys)
-
-
-def venues_table(messages: DataFrame, *keys: str) -> DataFrame:
-    """The nine venue fields at message grain (all NULL without a venue)."""
-    return flat_table(messages, "venues", *keys)
-
-
 def message_tables(messages: DataFrame, *keys: str) -> dict[str, DataFrame]:
     """All four flat tables of the same messages."""
     return {name: flat_table(messages, name, *keys) for name in MESSAGE_TABLES}

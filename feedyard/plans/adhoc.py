@@ -14,6 +14,8 @@ chosen by Spark from measured sizes.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.operators.flatten import message_tables
@@ -30,6 +32,8 @@ from feedyard.plans.current import (
     current_venues_of,
 )
 
+from feedyard.sources.files import exists, remove_working_folder
+
 # Settings carried into the analysts' session so results read the same.
 CARRIED_SETTINGS = ["spark.sql.session.timeZone", "spark.sql.shuffle.partitions", "spark.sql.ansi.enabled"]
 
@@ -66,18 +70,22 @@ def message_views(versions: DataFrame) -> dict[str, DataFrame]:
     return views
 
 
-def publish_views(spark: SparkSession, root: str, out: str) -> None:
-    """Write every queryable table under ``out`` from archive and feed under ``root``."""
-    all_versions(spark, root).write.mode("overwrite").parquet(f"{out}/_versions")
-    versions = spark.read.parquet(f"{out}/_versions")
-    for name, df in message_views(versions).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+def publish_views(spark: SparkSession, root: str, out: str, names: list[str] = VIEW_NAMES) -> None:
+    """Write the queryable tables ``names`` under ``out`` from archive and feed under ``root``."""
+    folder = fresh_dir(spark, "versions")
+    all_versions(spark, root).write.parquet(folder)
+    for name, df in message_views(spark.read.parquet(folder)).items():
+        if name in names:
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+    remove_working_folder(spark, folder)
 
 
 def run_sql(spark: SparkSession, published: str, sql: str) -> DataFrame:
     """Answer one SQL statement over the tables published under ``published``."""
     session = analyst_session(spark)
     for name in VIEW_NAMES:
+        if not exists(spark, f"{published}/{name}"):
+            continue
         session.read.parquet(f"{published}/{name}").createOrReplaceTempView(name)
     return session.sql(sql)
 
@@ -96,10 +104,10 @@ GROUP BY c.category_name, g.group_country
 def adhoc_sql(
     spark: SparkSession, root: str, sql: str = UPCOMING_BY_CATEGORY_AND_COUNTRY, published: str | None = None
 ) -> DataFrame:
-    """Publish the tables (unless already published at ``published``) and answer ``sql``."""
+    """Answer ``sql`` from the tables published at ``published``, or else from those it names, published first."""
     if published is None:
         published = fresh_dir(spark, "published")
-        publish_views(spark, root, published)
+        publish_views(spark, root, published, [n for n in VIEW_NAMES if re.search(rf"(?i)\b{n}\b", sql)])
     return run_sql(spark, published, sql)
 
 

@@ -92,11 +92,10 @@ def upsert_events(current: DataFrame, versions: DataFrame) -> DataFrame:
     return merge_latest(current, event_rows(versions), "event_id", list(EVENT_PAYLOAD))
 
 
-def current_events(spark: SparkSession, root: str) -> DataFrame:
-    """The archive's current events with the live feed's versions upserted into them."""
-    archive_current = current_events_of(archive_versions(spark, root))
-    current = upsert_events(archive_current, feed_versions(feed_messages(spark, root)))
-    return current.select("event_id", *EVENT_PAYLOAD)
+def current_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per event, the latest version of archive and live feed; written as a table."""
+    current = current_events_of(all_versions(spark, root)).select("event_id", *EVENT_PAYLOAD)
+    return _written(spark, current, out, "current-events")
 
 
 def current_groups_of(versions: DataFrame) -> DataFrame:
@@ -234,21 +233,16 @@ WHERE coalesce(venue_name, venue_add1, venue_add2, venue_city, venue_country, ve
 def late_versions(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC arrival hour: valid feed lines, those older than the archive's version, and new events.
 
-    A late version has an id the archive knows and an ``mtime`` older than
-    the archive's latest (or none at all), so the upsert keeps the archive's
-    row.  The archive side is one row per id (a map-side-combined max); Spark
+    A late version has an id the archive knows and loses against the archive's
+    latest version in the order of the upsert, which keeps the archive's row.  The archive side is one row per id (a map-side-combined max); Spark
     broadcasts it when its measured size allows and otherwise shuffles both
     sides, splitting a hot id's partition under adaptive execution.
     """
-    archive_latest = (
-        with_id(read_table(spark, root, "event_messages"))
-        .groupBy("id")
-        .agg(F.max("mtime").alias("archive_mtime"), F.lit(True).alias("known"))
-    )
-    lines = feed_messages(spark, root).select("id", "mtime", "arrival_ts")
+    archive_latest = archive_versions(spark, root).groupBy("id").agg(F.max("_version").alias("newest"))
+    lines = feed_versions(feed_messages(spark, root)).select("id", "arrival_ts", "_version")
     joined = lines.join(archive_latest, "id", "left")
-    known = F.coalesce(F.col("known"), F.lit(False))
-    late = known & (F.col("mtime").isNull() | (F.col("mtime") < F.col("archive_mtime")))
+    known = F.col("newest").isNotNull()
+    late = known & (F.col("_version") < F.col("newest"))
     return joined.groupBy(utc_hour_start("arrival_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("valid_lines"),
         F.sum(late.cast("bigint")).alias("late_versions"),
@@ -257,13 +251,13 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATE_VERSIONS_SQL = f"""
-WITH archive AS (SELECT id, max(mtime) AS archive_mtime, true AS known FROM event_messages
-                 WHERE id IS NOT NULL GROUP BY id),
+WITH archive AS (SELECT id, max({{'m': coalesce(mtime, -9223372036854775808), 'a': arrival_ts}}) AS newest, true AS known
+                 FROM event_messages WHERE id IS NOT NULL GROUP BY id),
 feed AS (SELECT {json_text('id')} AS id, {json_long('mtime')} AS mtime, arrival_ts
          FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL)
 SELECT to_timestamp(floor(epoch(arrival_ts) / 3600) * 3600) AS hour_start,
        count(*) AS valid_lines,
-       CAST(sum(CASE WHEN coalesce(known, false) AND (f.mtime IS NULL OR f.mtime < archive_mtime)
+       CAST(sum(CASE WHEN coalesce(known, false) AND {{'m': coalesce(f.mtime, -9223372036854775808), 'a': f.arrival_ts}} < newest
                 THEN 1 ELSE 0 END) AS BIGINT) AS late_versions,
        CAST(sum(CASE WHEN coalesce(known, false) THEN 0 ELSE 1 END) AS BIGINT) AS new_events
 FROM feed f LEFT JOIN archive a USING (id)

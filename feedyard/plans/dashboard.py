@@ -115,8 +115,13 @@ def dashboard(messages: DataFrame, as_of: dt.date) -> DataFrame:
     ``(metric, value)`` pairs, counted in one aggregation and cut to ten per
     metric.  The totals read only the id column.
     """
-    valid = with_id(messages)
-    totals = message_totals(messages).select(
+    values = with_id(messages).select(*[F.col(path).alias(metric) for metric, (_, path) in RANKINGS.items()])
+    return dated_figures(message_totals(messages), values.unpivot([], list(RANKINGS), "metric", "value"), as_of)
+
+
+def dated_figures(totals: DataFrame, pairs: DataFrame, as_of: dt.date) -> DataFrame:
+    """Totals and the top ten of each metric's ``(metric, value)`` rows as one dated table."""
+    totals = totals.select(
         F.inline(
             F.array(
                 F.struct(F.lit("total_events").alias("metric"), F.col("total_events").alias("count")),
@@ -127,8 +132,6 @@ def dashboard(messages: DataFrame, as_of: dt.date) -> DataFrame:
     totals = totals.select(
         "metric", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("value"), "count"
     )
-    values = valid.select(*[F.col(path).alias(metric) for metric, (_, path) in RANKINGS.items()])
-    pairs = values.unpivot([], list(RANKINGS), "metric", "value")
     ranks = top_k_per_metric(pairs)
     return totals.unionByName(ranks).withColumn("as_of", F.lit(as_of))
 

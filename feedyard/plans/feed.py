@@ -22,7 +22,8 @@ from feedyard.plans.dashboard import DEFAULT_AS_OF, dashboard, dashboard_sql, re
 from feedyard.plans.sql_text import json_long, json_text
 from feedyard.schema import MESSAGE_TYPE
 from feedyard.session import fresh_dir
-from feedyard.sources.sinks import write_dated
+from feedyard.sources.files import remove_working_folder
+from feedyard.sources.sinks import append_new, write_dated
 from feedyard.sources.tables import read_table
 
 SPLIT_SEED = 123
@@ -72,19 +73,17 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Append this run's rejected lines to the quarantine table and return the table.
+    """Append rejected lines to the quarantine table and return the table.
 
-    The table is append-only; without ``table`` a fresh one is made, which then
-    holds exactly this run's rejected lines.
+    Lines already in it are not added again; without ``table`` a fresh one is
+    made, which then holds exactly this run's rejected lines.
     """
-    table = table or fresh_dir(spark, "quarantine")
-    quarantine(classified_feed(spark, root)).write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    return append_new(quarantine(classified_feed(spark, root)), table or fresh_dir(spark, "quarantine"), "line_id")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Number of rejected feed lines per reason."""
-    return quarantine_feed_lines(spark, root).groupBy("reason").count()
+    return rejected_lines(classified_feed(spark, root)).groupBy("reason").count()
 
 
 def utc_hour_start(ts: str) -> F.Column:
@@ -184,10 +183,11 @@ def feed_dashboard(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     dated snapshot is written under ``<out>/snapshots``.
     """
     out = out or fresh_dir(spark, "feed-dashboard")
-    staged = stage_parsed_lines(feed(spark, root), f"{out}/_parsed")
-    quarantine(staged.where(F.col("part") == "rejected")).write.mode("append").parquet(f"{out}/quarantine")
+    staged, folder = stage_parsed_lines(feed(spark, root))
+    append_new(quarantine(staged.where(F.col("part") == "rejected")), f"{out}/quarantine", "line_id")
     messages = staged.where(F.col("part") == "valid").select("message.*")
     write_dated(dashboard(messages, as_of), f"{out}/snapshots", "as_of")
+    remove_working_folder(spark, folder)
     return read_snapshot(spark, f"{out}/snapshots", as_of)
 
 

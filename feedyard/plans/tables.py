@@ -6,17 +6,21 @@ row per valid message in each, so they always have equal row counts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.flatten import flat_table, message_tables
 from feedyard.operators.staging import stage_parsed_lines
-from feedyard.operators.totals import with_id
+from feedyard.operators.totals import message_totals, with_id
+from feedyard.plans.dashboard import DEFAULT_AS_OF, RANKINGS, dated_figures, read_snapshot
 from feedyard.plans.feed import CLASSIFIED_FEED_SQL
 from feedyard.plans.sql_text import json_double, json_long, json_text, struct_path
 from feedyard.schema import MESSAGE_TABLES
 from feedyard.session import fresh_dir
-from feedyard.sources.sinks import write_tables
+from feedyard.sources.files import remove_working_folder
+from feedyard.sources.sinks import write_dated, write_tables
 from feedyard.sources.tables import read_table, scan_message_tables
 
 
@@ -45,13 +49,14 @@ def venues_table(spark: SparkSession, root: str) -> DataFrame:
     return archive_table(spark, root, "venues")
 
 
-def build_from_lines(lines: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Batch ETL: replace the four message tables and the quarantine under ``out``."""
-    staged = stage_parsed_lines(lines, f"{out}/_parsed")
-    valid = staged.where(F.col("part") == "valid").select("message.*")
-    tables = message_tables(valid)
+def build_from_lines(lines: DataFrame, out: str, *keys: str) -> dict[str, DataFrame]:
+    """Batch ETL: replace the four message tables and the quarantine under ``out``; ``keys`` are kept in each."""
+    staged, folder = stage_parsed_lines(lines)
+    valid = staged.where(F.col("part") == "valid").select("line_id", "message.*")
+    tables = message_tables(valid, *keys)
     quarantine = staged.where(F.col("part") == "rejected").select("line_id", "reason", "value", "arrival_ts")
     write_tables({**tables, "quarantine": quarantine}, out)
+    remove_working_folder(lines.sparkSession, folder)
     return scan_message_tables(lines.sparkSession, out)
 
 
@@ -78,6 +83,40 @@ def load_message_tables(spark: SparkSession, root: str, out: str | None = None)
     return result
 
 
+# The written table that each ranking counts.
+RANKED_TABLES = {
+    "events": ["top_event_names"],
+    "categories": ["top_categories"],
+    "groups": ["top_group_names", "top_group_cities", "top_group_countries"],
+    "venues": ["top_venue_names", "top_venue_cities", "top_venue_countries"],
+}
+
+
+def dashboard_from_tables(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    tables: str | None = None,
+    snapshots: str | None = None,
+) -> DataFrame:
+    """The dashboard's totals and rankings from the written message tables, as a dated snapshot.
+
+    Without ``tables`` they are first built from the feed under ``root``.
+    """
+    if tables is None:
+        tables = fresh_dir(spark, "message-tables")
+        build_from_lines(read_table(spark, root, "feed_lines"), tables)
+    written = scan_message_tables(spark, tables)
+    pairs = None
+    for name, metrics in RANKED_TABLES.items():
+        values = written[name].select(*[F.col(RANKINGS[metric][0]).alias(metric) for metric in metrics])
+        values = values.unpivot([], metrics, "metric", "value")
+        pairs = values if pairs is None else pairs.unionByName(values)
+    snapshots = snapshots or fresh_dir(spark, "dashboard-snapshots")
+    write_dated(dated_figures(message_totals(written["events"], "event_id"), pairs, as_of), snapshots, "as_of")
+    return read_snapshot(spark, snapshots, as_of)
+
+
 # Expected results as SQL for DuckDB.
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedyard.schema import FEED_LINE_SCHEMA, MESSAGE_TABLES
+from feedyard.sources.files import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,26 +30,20 @@ def stream_table(
 
     The table may be a single file or a folder of part files; new files that
     appear later are picked up by the next micro-batch.  ``single_file``
-    states the layout; when it is None the layout is found by listing the
-    table, which for a large folder is worth skipping by passing False.
+    states the layout; when it is None the path itself is looked up.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(root, name)
     if single_file is None:
-        single_file = _is_single_file(spark, path, name)
+        single_file = is_file(spark, path)
     if single_file:
         # A file stream source watches folders: watch the parent, filtered to this file.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-
-
 def stream_feed_lines(
     spark: SparkSession, root: str, max_files: int | None = None, single_file: bool | None = None
 ) -> DataFrame:

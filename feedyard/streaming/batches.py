@@ -8,11 +8,11 @@ what a failed attempt may have left and adds nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedyard.sources.files import folder_numbers
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
@@ -30,19 +30,13 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
 
 def last_batch_id(spark: SparkSession, table: str) -> int | None:
     """Greatest batch id written under ``table`` (from the folder names), or None."""
-    try:
-        row = spark.read.parquet(table).select(F.max("batch_id")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
+    return max(folder_numbers(spark, table, "batch_id"), default=None)
 
 
-def read_last_batch(spark: SparkSession, table: str) -> DataFrame:
-    """The rows written by the most recent batch (for sinks that rewrite a full result)."""
+def read_last_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows written by the most recent batch; none if the stream had no input yet."""
     last = last_batch_id(spark, table)
-    if last is None:
-        raise FileNotFoundError(f"no batch has been written under {table}")
-    return spark.read.parquet(batch_path(table, last))
+    return spark.createDataFrame([], schema) if last is None else spark.read.parquet(batch_path(table, last))
 
 
 def run_to_end(query: StreamingQuery) -> None:

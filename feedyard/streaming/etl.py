@@ -18,20 +18,22 @@ from feedyard.operators.staging import stage_parsed_lines
 from feedyard.plans.tables import BUILD_MESSAGE_TABLES_SQL
 from feedyard.schema import MESSAGE_TABLES
 from feedyard.session import fresh_dir
+from feedyard.sources.files import remove_working_folder
 from feedyard.sources.tables import stream_feed_lines
-from feedyard.streaming.batches import batch_path, read_batches, run_to_end, write_batch
+from feedyard.streaming.batches import read_batches, run_to_end, write_batch
 
 TABLES = [*MESSAGE_TABLES, "quarantine"]
 
 
 def apply_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Write one micro-batch of feed lines into every table under ``out``."""
-    staged = stage_parsed_lines(batch, batch_path(f"{out}/_parsed", batch_id))
+    staged, folder = stage_parsed_lines(batch)
     valid = staged.where(F.col("part") == "valid").select("message.*")
     tables = message_tables(valid)
     tables["quarantine"] = staged.where(F.col("part") == "rejected").select("line_id", "reason", "value", "arrival_ts")
     for name, df in tables.items():
         write_batch(df, f"{out}/{name}", batch_id)
+    remove_working_folder(batch.sparkSession, folder)
 
 
 def start_incremental_etl(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,15 +9,19 @@ exact text), which keeps every byte, including blank and broken lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedyard.plans.tables import build_from_lines
 from feedyard.session import fresh_dir
 from feedyard.sources.tables import stream_feed_lines
 from feedyard.streaming.batches import run_to_end
 
 HOUR_COLUMNS = ["year", "month", "day", "hour"]
+LANDED_SCHEMA = "line_id BIGINT, arrival_ts TIMESTAMP, value STRING, year INT, month INT, day INT, hour INT"
 
 
 def utc_hour_parts(ts: str) -> list[Column]:
@@ -32,9 +36,13 @@ def utc_hour_parts(ts: str) -> list[Column]:
     ]
 
 
-def land_lines(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start appending a stream of feed lines to ``store``, partitioned by UTC arrival hour."""
+def land_lines(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True, files_per_hour: int = 4) -> StreamingQuery:
+    """Start appending a stream of feed lines to ``store``, partitioned by UTC arrival hour.
+
+    The lines of an hour meet in up to ``files_per_hour`` tasks, which bounds the files that a batch adds.
+    """
     rows = lines.select("line_id", "arrival_ts", "value", *utc_hour_parts("arrival_ts"))
+    rows = rows.repartition(*HOUR_COLUMNS, F.pmod(F.xxhash64("line_id"), F.lit(files_per_hour)))
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -46,9 +54,8 @@ def land_lines(lines: DataFrame, store: str, checkpoint: str, available_now: boo
 
 
 def read_landed(spark: SparkSession, store: str) -> DataFrame:
-    """Landed lines with their hour folder as integers."""
-    landed = spark.read.parquet(store)
-    return landed.select("line_id", "value", *[F.col(c).cast("int").alias(c) for c in HOUR_COLUMNS])
+    """Landed lines with their arrival time and their hour folder as integers."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(store)
 
 
 def land_feed_hourly(
@@ -58,7 +65,41 @@ def land_feed_hourly(
     base = fresh_dir(spark, "landing")
     store = store or f"{base}/store"
     run_to_end(land_lines(stream_feed_lines(spark, root), store, checkpoint or f"{base}/checkpoint"))
-    return read_landed(spark, store)
+    return read_landed(spark, store).drop("arrival_ts")
+
+
+def landed_hours(
+    landed: DataFrame, from_hour: dt.datetime | None = None, to_hour: dt.datetime | None = None
+) -> DataFrame:
+    """Landed lines of the UTC hours from ``from_hour`` to before ``to_hour``; other hours' folders are not read.
+
+    Times without a zone are UTC.
+    """
+    place = F.struct(*HOUR_COLUMNS)
+    for hour, inside in ((from_hour, place.__ge__), (to_hour, place.__lt__)):
+        if hour is not None:
+            hour = hour.astimezone(dt.timezone.utc) if hour.tzinfo else hour
+            landed = landed.where(inside(F.struct(*[F.lit(getattr(hour, c)).alias(c) for c in HOUR_COLUMNS])))
+    return landed
+
+
+def build_tables_from_landing(
+    spark: SparkSession,
+    root: str,
+    from_hour: dt.datetime | None = None,
+    to_hour: dt.datetime | None = None,
+    store: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the four message tables and the quarantine from a range of landed hours; return the events.
+
+    Without ``store``, the feed under ``root`` is landed first.
+    """
+    if store is None:
+        store = f"{fresh_dir(spark, 'landing')}/store"
+        land_feed_hourly(spark, root, store)
+    lines = landed_hours(read_landed(spark, store), from_hour, to_hour)
+    return build_from_lines(lines, out or fresh_dir(spark, "landed-tables"), "line_id")["events"]
 
 
 # Expected results as SQL for DuckDB.

@@ -78,7 +78,7 @@ def start_message_counts(lines: DataFrame, out: str, checkpoint: str, available_
 
 def read_message_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest live totals as one row."""
-    latest = read_last_batch(spark, out)
+    latest = read_last_batch(spark, out, "metric string, count bigint")
     return latest.agg(
         F.coalesce(F.max(F.when(F.col("metric") == "total_events", F.col("count"))), F.lit(0)).alias("total_events"),
         F.coalesce(F.max(F.when(F.col("metric") == "unique_events", F.col("count"))), F.lit(0)).alias("unique_events"),
@@ -112,7 +112,7 @@ def streaming_top_categories(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "live-categories")
     messages = parse_feed_stream(spark, root, base)
     run_to_end(start_top_categories(message_stream(spark, messages), f"{base}/top", f"{base}/checkpoint"))
-    return read_last_batch(spark, f"{base}/top")
+    return read_last_batch(spark, f"{base}/top", "category_name string, count bigint")
 
 
 # Expected results as SQL for DuckDB.

@@ -69,7 +69,7 @@ def test_landing_resumes_without_loss_or_repeats(spark, medium, scratch):
     drip.release(4)
     run_to_end(landing.land_lines(drip.stream(spark), store, ck))
     run_to_end(landing.land_lines(drip.stream(spark), store, ck))
-    assert_same_rows(landing.read_landed(spark, store), medium, landing.LAND_FEED_HOURLY_SQL)
+    assert_same_rows(landing.read_landed(spark, store).drop("arrival_ts"), medium, landing.LAND_FEED_HOURLY_SQL)
 
 
 def test_incremental_tables_equal_batch_and_replay_adds_nothing(spark, medium, scratch):
@@ -80,9 +80,7 @@ def test_incremental_tables_equal_batch_and_replay_adds_nothing(spark, medium, s
     drip.release(4)
     run_to_end(etl.start_incremental_etl(drip.stream(spark), out, ck))
     # Replay a finished batch as a failed attempt would: it must not add rows.
-    seen = spark.read.parquet(f"{out}/_parsed/batch_id=1").select("line_id")
-    replay = read_table(spark, medium, "feed_lines").join(seen, "line_id", "left_semi")
-    etl.apply_batch(replay, 1, out)
+    etl.apply_batch(spark.read.parquet(drip.files[1]), 1, out)
     tables = etl.read_message_tables(spark, out)
     assert_same_rows(tables["events"], medium, etl.INCREMENTAL_MESSAGE_TABLES_SQL)
     total = read_table(spark, medium, "feed_lines").count()
