@@ -22,7 +22,7 @@ def test_copies_keep_one_row_and_treat_null_as_empty(spark):
     found = by_id(exact.with_copies(df, keep="largest"))
     assert {k: (r.keep_id, r.group_size, r.kept) for k, r in found.items()} == {
         1: (2, 2, False), 2: (2, 2, True), 3: (3, 1, True), 4: (5, 2, False), 5: (5, 2, True), 6: (6, 1, True),
-    }
+    }
     assert found[1].text_sha256 == hashlib.sha256("Äb c".encode()).hexdigest()
     kept = exact.drop_copies(df)
     assert kept.columns == df.columns
@@ -99,12 +99,12 @@ def test_chat_round_trip_with_control_strings(spark):
     rows = [
         (1, 2, "assistant", "<|end|> \\ <\\|x|"), (1, 1, "user", "a<"), (1, 3, "assistant", None), (1, 3, "assistant", "|text|>$1"),
         (None, None, None, None), (2, 1, "ro<|le", ""),
-    ]
+    ]
     df = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = by_id(df.select("*", chat.read_turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("segments")).alias("loss")), "conv_id")
     assert [tuple(t) for t in found[1].turns] == [
         ("user", "a<"), ("assistant", "<|end|> \\ <\\|x|"), ("assistant", ""), ("assistant", "|text|>$1"),
-    ]
+    ]
     assert found[1].loss == "<|end|> \\ <\\|x||text|>$1"
     assert found[1].formatted.count("<|turn|>") == 2
     assert [tuple(t) for t in found[None].turns] == [("", "")] and [tuple(t) for t in found[2].turns] == [("ro<|le", "")]
