@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedyard.operators.duplicates import redelivered
 from feedyard.operators.profile import class_counts, table_profile
@@ -32,7 +33,7 @@ def _message(mid, event_id, name=None, group=None, venue=None):
 
 def test_dashboard_on_odd_messages(spark):
     # Messages made up for the test: a hot group, a city with a stray space, no venues.
-    schema = MESSAGE_TYPE.add("msg_id", "long")
+    schema = StructType(list(MESSAGE_TYPE.fields)).add("msg_id", "long")
     hot_group = {"id": 7, "name": "Hot", "city": "Oslo", "country": "no", "category": {"id": 1, "name": "tech"}}
     rows = [
         _message(1, "e1", "A", hot_group, {"name": "Hall", "city": "Oslo", "country": "no"}),
