@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 State = tuple[bytes, tuple[int, ...], tuple[int, ...]]
+Growth = tuple[tuple[bytes, ...], tuple[int, ...]]
+NEVER = 1 << 60  # the rank of merges that do not happen
 
 
 class Transducer:
@@ -53,7 +56,7 @@ class Transducer:
         self.ranks, self.max_steps = ranks, max_steps
         self.beginnings = {token[:k] for token in ranks for k in range(1, len(token))}
         self.steps: dict[bytes, tuple[list[int], State]] = {}
-        self.growth: dict[bytes, tuple[list[bytes], list[bytes]]] = {}
+        self.growth: dict[bytes, tuple[Growth, Growth]] = {}
 
     def merge(self, piece: bytes, most: int = 1) -> list[bytes]:
         """Merge neighbours, the pair of lowest rank first, until no pair is a token or ``most`` parts are left."""
@@ -79,14 +82,20 @@ class Transducer:
             end = begin
         return ids[::-1]
 
-    def edges(self, token: bytes) -> tuple[list[bytes], list[bytes]]:
-        """What stands at the left and at the right end of ``token`` while it is merged, from a byte to the whole."""
+    def edges(self, token: bytes) -> tuple[Growth, Growth]:
+        """What stands at the left and at the right end of ``token`` while it is merged, from a byte to the whole.
+
+        With each goes the rank of the merge that makes it longer.
+        """
         found = self.growth.get(token)
         if found is None:
-            left = right = [token]
+            left = right = ((token,), (NEVER,))
             if len(token) > 1:
                 first, last = self.merge(token, 2)
-                left, right = [*self.edges(first)[0], token], [*self.edges(last)[1], token]
+                left, right = (
+                    ((*parts, token), (*turns[:-1], self.ranks[token], NEVER))
+                    for parts, turns in (self.edges(first)[0], self.edges(last)[1])
+                )
             found = self.growth[token] = left, right
         return found
 
@@ -96,18 +105,18 @@ class Transducer:
         Merges go by rank, so both ends grow in order of rank, and a pair across joins if its turn comes first.
         Tokens that stay apart from their neighbours are the encoding of what they spell.
         """
-        rank, never = self.ranks.get, 1 << 60
-        ends, beginnings = self.edges(one)[1], self.edges(two)[0]
+        rank = self.ranks.get
+        ends, end_turns = (self.growth.get(one) or self.edges(one))[1]
+        beginnings, beginning_turns = (self.growth.get(two) or self.edges(two))[0]
         i = j = 0
         while True:
-            grown = rank(ends[i + 1]) if i + 1 < len(ends) else never
-            other = rank(beginnings[j + 1]) if j + 1 < len(beginnings) else never
-            across = rank(ends[i] + beginnings[j], never)
-            if across < grown and across <= other and across < never:
+            grown, other = end_turns[i], beginning_turns[j]
+            across = rank(ends[i] + beginnings[j], NEVER)
+            if across < grown and across <= other:
                 return False
-            if grown == other == never:
-                return True
             if grown <= other:
+                if grown == NEVER:
+                    return True
                 i += 1
             else:
                 j += 1
@@ -129,13 +138,16 @@ class Transducer:
         cut = 0
         if not places or places[0]:
             # Follow every way back; the last boundary that all share is certain.
-            ends = [*places, size]
-            while (least := min(ends)) != (most := max(ends)):
-                ends[ends.index(most)] = starts[most - 1]
-            cut = least
+            cut = size
+            for place in reversed(places):
+                while cut != place:
+                    if cut > place:
+                        cut = starts[cut - 1]
+                    else:
+                        place = starts[place - 1]
         places.append(size)
         if cut:
-            rest = tuple([max(0, start - cut) for start in starts[cut:]])
+            rest = tuple([start - cut if start > cut else 0 for start in starts[cut:]])
             found = self.tokens(read, starts, cut), (read[cut:], rest, tuple([place - cut for place in places]))
         else:
             found = [], (read, starts, tuple(places))
@@ -228,7 +240,9 @@ def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], tokens_col: str =
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 rows = batch.slice(start, 1000)
-                texts = [decoder.feed(ids or (), last=True) for ids in rows[tokens_col].to_pylist()]
+                ids = rows[tokens_col].flatten().to_numpy().tolist()
+                ends = np.cumsum(pc.list_value_length(rows[tokens_col]).fill_null(0)).tolist()
+                texts = [decoder.feed(ids[a:b], last=True) for a, b in zip([0, *ends], ends, strict=False)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
     schema = source.schema
