@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
-from feedyard.schema import MESSAGE_TYPE
+from feedyard.schema import EVENTS_COLUMNS, MESSAGE_TYPE
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -82,6 +82,16 @@ def _plain(parsed: Column, kind: DataType) -> Column:
     return F.try_variant_get(parsed, "$", "string") if isinstance(kind, StringType) else parsed
 
 
+def _as_array(text: Column) -> Column:
+    """The line read as the first element of an array that ends with the marker."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER_JSON}]")), "array<string>", JSON_OPTIONS)
+
+
+def _single_value(wrapped: Column) -> Column:
+    """Whether a line read by :func:`_as_array` holds exactly one value."""
+    return (F.size(wrapped) == 2) & F.get(wrapped, F.lit(1)).eqNullSafe(F.lit(END_MARKER))
+
+
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``reason`` (NULL for a valid line) and ``message`` to feed lines.
 
@@ -95,16 +105,14 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     # into the filter, so each line is parsed exactly once.
     parses = F.struct(
         F.from_json(text, _PARSE_TYPE, JSON_OPTIONS).alias("_typed"),
-        F.from_json(F.concat(F.lit("["), text, F.lit(f",{END_MARKER_JSON}]")), "array<string>", JSON_OPTIONS).alias("_wrapped"),
+        _as_array(text).alias("_wrapped"),
     )
     staged = lines.select("*", F.inline(F.array(parses)))
     typed = F.col("_typed")
-    wrapped = F.col("_wrapped")
-    single_value = (F.size(wrapped) == 2) & F.get(wrapped, F.lit(1)).eqNullSafe(F.lit(END_MARKER))
     texts_ok = F.lit(True)
     for field in _texts(typed, MESSAGE_TYPE):
         texts_ok = texts_ok & F.coalesce(F.schema_of_variant(field).isin("STRING", "VOID"), F.lit(True))
-    well_formed = typed.isNotNull() & typed[CORRUPT_COLUMN].isNull() & single_value & texts_ok
+    well_formed = typed.isNotNull() & typed[CORRUPT_COLUMN].isNull() & _single_value(F.col("_wrapped")) & texts_ok
     blank = text.isNull() | text.rlike(BLANK_PATTERN)
     # Both flags are computed once here and read twice below.
     flagged = staged.withColumn("_blank", blank).withColumn(
@@ -138,6 +146,54 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull())
 
 
+# What stands before the next number of a line, whole strings included, and the number.  Possessive, so that Java
+# matches long strings in a loop instead of recursively.
+NUMBER_PATTERN = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def _event_fields(leaf: DataType) -> StructType:
+    """The message fields behind the events table, each of type ``leaf``."""
+    paths = [path.split(".") for _, path in EVENTS_COLUMNS]
+    nested = [StructField(p[0], StructType([StructField(p[1], leaf)])) for p in paths if len(p) == 2]
+    return StructType([*[StructField(p[0], leaf) for p in paths if len(p) == 1], *nested])
+
+
+def _field_type(path: str) -> DataType:
+    kind = MESSAGE_TYPE
+    for name in path.split("."):
+        kind = kind[name].dataType
+    return kind
+
+
+def recover_lines(classified: DataFrame, value: str = "value") -> DataFrame:
+    """Events-table rows, with ``line_id``, of malformed lines that are one JSON object and have an id.
+
+    A mistyped field is converted where its text allows it: a whole number written as text fills a number field,
+    and a number or truth value fills a text field as it is written.  Anything else counts as NULL.
+    """
+    text = F.col(value)
+    # The reader would write 12.50 as 12.5; numbers are quoted to keep their form.
+    quoted = F.regexp_replace(text, NUMBER_PATTERN, '$1"$2"')
+    parses = F.struct(
+        F.from_json(quoted, _event_fields(StringType()), JSON_OPTIONS).alias("_texts"),
+        F.from_json(quoted, _event_fields(VariantType()), JSON_OPTIONS).alias("_variants"),
+        _as_array(text).alias("_wrapped"),
+    )
+    objects = classified.where((F.col("reason") == "malformed") & text.rlike(r"^[ \t\r\n]*\{"))
+    columns = []
+    for name, path in EVENTS_COLUMNS:
+        written = F.col(f"_texts.{path}")
+        if isinstance(_field_type(path), StringType):
+            # The reader gives objects and arrays as text too; only what starts like one needs a look at its type.
+            is_text = F.schema_of_variant(F.col(f"_variants.{path}")).eqNullSafe(F.lit("STRING"))
+            column = F.when(~written.rlike(r"^[\[{]") | is_text, written)
+        else:
+            column = F.when(written.rlike(r"^-?(0|[1-9][0-9]*)\z"), written.try_cast("bigint"))
+        columns.append(column.alias(name))
+    rows = objects.select("line_id", F.inline(F.array(parses))).where(_single_value(F.col("_wrapped")))
+    return rows.select("line_id", *columns).where("event_id is not null")
+
+
 def expand_message(classified: DataFrame, *keys: str) -> DataFrame:
     """Key columns followed by the message fields at top level."""
     return classified.select(*keys, "message.*")

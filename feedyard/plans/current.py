@@ -136,6 +136,11 @@ def venue_key(*columns: str) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[p.alias(c) for p, c in zip(parts, columns)])), 256)
 
 
+def has_venue_field() -> F.Column:
+    """Whether any of the nine venue fields has a value."""
+    return F.coalesce(*[F.col(c).cast("string") for c in VENUE_FIELDS]).isNotNull()
+
+
 def current_venues_of(versions: DataFrame) -> DataFrame:
     """Distinct venues (all nine fields compared, NULL equal to NULL) with their key.
 
@@ -144,10 +149,7 @@ def current_venues_of(versions: DataFrame) -> DataFrame:
     """
     fields = list(VENUE_FIELDS)
     rows = versions.select(*[F.col(p).alias(n) for n, p in VENUE_FIELDS.items()])
-    any_field = F.lit(False)
-    for c in fields:
-        any_field = any_field | F.col(c).isNotNull()
-    distinct = rows.where(any_field).distinct()
+    distinct = rows.where(has_venue_field()).distinct()
     return distinct.select(venue_key(*fields).alias("venue_key"), *fields)
 
 
@@ -196,11 +198,11 @@ SELECT {_FEED_FIELDS}, arrival_ts, 1 AS source, line_id AS seq
 FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL
 """
 
-_WINNER_ORDER = "ORDER BY mtime IS NULL, mtime DESC, arrival_ts DESC, source DESC, seq DESC"
+WINNER_ORDER = "ORDER BY mtime IS NULL, mtime DESC, arrival_ts DESC, source DESC, seq DESC"
 
 CURRENT_EVENTS_SQL = f"""
 WITH v AS ({ALL_VERSIONS_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY id {_WINNER_ORDER}) AS rn FROM v)
+r AS (SELECT *, row_number() OVER (PARTITION BY id {WINNER_ORDER}) AS rn FROM v)
 SELECT id AS event_id, name AS event_name, description, duration, event_url, group_id, mtime,
        payment_required AS paid_event, status, time, utc_offset, venue_name, yes_rsvp_count
 FROM r WHERE rn = 1
@@ -208,14 +210,14 @@ FROM r WHERE rn = 1
 
 CURRENT_GROUPS_SQL = f"""
 WITH v AS ({ALL_VERSIONS_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY group_id {_WINNER_ORDER}) AS rn FROM v WHERE group_id IS NOT NULL)
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id {WINNER_ORDER}) AS rn FROM v WHERE group_id IS NOT NULL)
 SELECT group_id, group_name, group_city, group_country, group_state, group_lat, group_lon, category_id
 FROM r WHERE rn = 1
 """
 
 CURRENT_CATEGORIES_SQL = f"""
 WITH v AS ({ALL_VERSIONS_SQL}),
-r AS (SELECT *, row_number() OVER (PARTITION BY category_id {_WINNER_ORDER}) AS rn FROM v
+r AS (SELECT *, row_number() OVER (PARTITION BY category_id {WINNER_ORDER}) AS rn FROM v
       WHERE category_id IS NOT NULL)
 SELECT category_id, category_name, category_shortname FROM r WHERE rn = 1
 """

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from feedyard.functions.feed import classify_lines, expand_message, rejected_lines, valid_lines, well_formed_lines
+from feedyard.functions.feed import (
+    classify_lines,
+    expand_message,
+    recover_lines,
+    rejected_lines,
+    valid_lines,
+    well_formed_lines,
+)
 from feedyard.operators.duplicates import redelivered
 from feedyard.operators.labels import CATEGORY_LABELS, STATUS_LABELS, labelled
 from feedyard.operators.sampling import split_sides
@@ -86,6 +93,11 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return rejected_lines(classified_feed(spark, root)).groupBy("reason").count()
 
 
+def recover_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Events of malformed lines whose only fault is that fields hold values of another type."""
+    return recover_lines(classified_feed(spark, root))
+
+
 def utc_hour_start(ts: str) -> F.Column:
     """Start of the UTC hour of a timestamp, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)

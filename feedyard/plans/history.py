@@ -1,11 +1,28 @@
-"""Reports over the versions of events: their history, status drift, and what each group runs."""
+"""Reports over the versions of events: history, status drift, what each group runs, and a directory."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedyard.plans.current import EVENT_PAYLOAD, all_versions, current_events_of, current_groups_of, event_rows
+from feedyard.operators.latest import latest
+from feedyard.plans.current import (
+    ALL_VERSIONS_SQL,
+    CURRENT_CATEGORIES_SQL,
+    CURRENT_GROUPS_SQL,
+    EVENT_PAYLOAD,
+    VENUE_FIELDS,
+    WINNER_ORDER,
+    all_versions,
+    current_categories_of,
+    current_events_of,
+    current_groups_of,
+    event_rows,
+    has_venue_field,
+    venue_key,
+)
 from feedyard.session import fresh_dir
 from feedyard.sources.files import remove_working_folder
 
@@ -66,8 +83,58 @@ def activity_of(versions: DataFrame) -> DataFrame:
 
 def group_activity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """What each organising group runs; archive and feed are parsed once."""
-    folder, out = fresh_dir(spark, "versions"), out or fresh_dir(spark, "group-activity")
+    return _report(spark, root, activity_of, out or fresh_dir(spark, "group-activity"))
+
+
+def directory_of(versions: DataFrame) -> DataFrame:
+    """Every current event with the current data of its group and category, and the venue it names itself.
+
+    Group and category come from their own latest messages, so events of one group agree on them.
+    """
+    details = ["event_name", "status", "time", "group_id"]
+    rows = versions.select(
+        F.col("id").alias("event_id"), *[F.col(EVENT_PAYLOAD[c]).alias(c) for c in details], "venue", "_version"
+    )
+    events = latest(rows, "event_id", [*details, "venue"]).select(
+        "event_id", *details, *[F.col(path).alias(name) for name, path in VENUE_FIELDS.items()]
+    )
+    categories = current_categories_of(versions).select("category_id", "category_name")
+    groups = current_groups_of(versions).join(categories, "category_id", "left")
+    groups = groups.select("group_id", "group_name", "group_city", "group_country", "category_name")
+    return events.join(groups, "group_id", "left").select(
+        "event_id",
+        *details,
+        "group_name",
+        "group_city",
+        "group_country",
+        "category_name",
+        F.when(has_venue_field(), venue_key(*VENUE_FIELDS)).alias("venue_key"),
+        "venue_name",
+        "venue_city",
+        "venue_country",
+    )
+
+
+def event_directory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current events with their group, category and venue; archive and feed are parsed once."""
+    return _report(spark, root, directory_of, out or fresh_dir(spark, "event-directory"))
+
+
+def _report(spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
+    """Write ``report`` of all versions to ``out``; the versions are stored for its several passes."""
+    folder = fresh_dir(spark, "versions")
     all_versions(spark, root).write.parquet(folder)
-    activity_of(spark.read.parquet(folder)).write.parquet(out)
+    report(spark.read.parquet(folder)).write.parquet(out)
     remove_working_folder(spark, folder)
     return spark.read.parquet(out)
+
+
+# The directory without the venue key, whose form is open.
+EVENT_DIRECTORY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id {WINNER_ORDER}) AS rn FROM ({ALL_VERSIONS_SQL}))
+SELECT r.id AS event_id, r.name AS event_name, r.status, r.time, r.group_id, g.group_name, g.group_city, g.group_country,
+       c.category_name, r.venue_name, r.venue_city, r.venue_country
+FROM r LEFT JOIN ({CURRENT_GROUPS_SQL}) g ON r.group_id = g.group_id
+LEFT JOIN ({CURRENT_CATEGORIES_SQL}) c ON g.category_id = c.category_id
+WHERE rn = 1
+"""
