@@ -1,6 +1,6 @@
 """Hashing the words of many texts at once, on NumPy arrays made from Arrow text columns.
 
-Texts are taken in blocks of about a megabyte, so memory depends on the longest text, not on the batch.
+Texts are taken in blocks of 256 kilobytes, which fit in a processor cache, so memory depends on the longest text, not on the batch.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)  # odd, so that powers have inverses
 _powers: dict[str, np.ndarray] = {}
 
@@ -48,7 +48,7 @@ def powers(count: int, inverse: bool = False) -> np.ndarray:
         found = np.full(max(count, BLOCK_BYTES + 1), step)
         found[0] = 1
         _powers[key] = np.cumprod(found)
-        if count > 8 * BLOCK_BYTES:
+        if count > 32 * BLOCK_BYTES:
             return _powers.pop(key)[:count]  # for one very long text; not kept
     return _powers[key][:count]
 
