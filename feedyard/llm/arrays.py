@@ -1,6 +1,7 @@
 """Hashing the words of many texts at once, on NumPy arrays made from Arrow text columns.
 
-Texts are taken in blocks of 256 kilobytes, which fit in a processor cache, so memory depends on the longest text, not on the batch.
+Texts are taken in blocks of 256 kilobytes, which fit in a processor cache; memory depends on the longest text,
+not on the batch.
 """
 
 from __future__ import annotations

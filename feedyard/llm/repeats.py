@@ -60,26 +60,30 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -
 def repeated_windows(strings: list[bytes], length: int) -> list[np.ndarray]:
     """For each string, which of its windows of ``length`` bytes stand anywhere else in ``strings``.
 
-    Sorts all suffixes by their first 8, 16, 32 ... ``length`` bytes; two that stay equal to the end are
-    neighbours with a common prefix of ``length`` or more.
+    Sorts all suffixes by their first 8 bytes, then by as many of these places in a row as fit in 64 bits, and so
+    on up to ``length`` bytes; two that stay equal to the end are neighbours with a common prefix of ``length`` or more.
     """
     data = np.frombuffer(b"".join(strings) + bytes(length), np.uint8)
     size = len(data) - length
+    bits = len(data).bit_length()
     ranks, depth = np.zeros(len(data), np.uint64), min(8, length)
     for k in range(depth):
         ranks[: len(data) - k] = ranks[: len(data) - k] << np.uint64(8) | data[k:]
     while True:
-        order = np.argsort(ranks, kind="stable")
+        order = np.argsort(ranks)
         steps = np.ones(len(data), bool)
         steps[1:] = ranks[order][1:] != ranks[order][:-1]
         if depth == length:
             break
         place = np.empty(len(data), np.uint64)
         place[order] = np.cumsum(steps)
-        step = min(depth, length - depth)
-        ranks = place << np.uint64(32)
-        ranks[:-step] |= place[step:]
-        depth += step
+        ranks, known = place.copy(), depth
+        for _ in range(64 // bits - 1):
+            if depth < length:
+                step = min(depth, length - known)
+                ranks <<= np.uint64(bits)
+                ranks[:-step] |= place[step:]
+                depth = step + known
     ends = np.cumsum([len(s) for s in strings])
     inside = np.zeros(len(data), bool)
     starts = ends - [len(s) for s in strings]
@@ -141,7 +145,7 @@ def _compare_runs(strings: DataFrame, length: int, chunk: int) -> DataFrame:
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR, chunk: int = 1 << 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR, chunk: int = 1 << 15
 ) -> DataFrame:
     """Take out of every text each byte covered by a ``length``-byte string that also starts anywhere else.
 
