@@ -89,6 +89,7 @@ def test_mined_rules_judge_urls_that_no_rule_covers(spark):
     rows = [(k, f"http://casino{k % 3}.site.net/win/{k}") for k in range(40)]
     rows += [(k, f"http://news.example.net/en/{k}") for k in range(40, 80)]
     rows += [(100, "http://other.com/win/1"), (101, "http://other.com/news/en/1"), (101, "http://other.com/news/en/1")]
+    rows += [(102, "http://other.com/?a=1"), (102, "http://other.com/?1=a")]
     found = urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), min_support=0.1)
     assert found.count() == len(rows)
     found = by_id(found, "page_id")
