@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedyard.session import fresh_dir
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; a null counts as the empty text.
@@ -27,6 +29,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_row_keys(docs: DataFrame, id_col: str, keep: str = "smallest") -> DataFrame:
+    """``docs`` with ``_row``, which no two rows share; its ``smallest`` (or ``largest``) value has that id and is no null id's.
+
+    Ids that are unique serve as they are.  Where one is null or repeats, rows are numbered, and stored so
+    that they keep their numbers.
+    """
+    ids = docs.select(F.col(id_col).alias("id"))
+    if ids.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1 or id is null").isEmpty():
+        return docs.withColumn("_row", F.col(id_col))
+    loses = F.col(id_col).isNull() if keep == "smallest" else F.col(id_col).isNotNull()
+    key = F.struct(loses.alias("order"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
+    rows, path = docs.withColumn("_row", key), fresh_dir(docs.sparkSession, "numbered-rows")
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def join_group_facts(rows: DataFrame, facts: DataFrame, keys: list[str], size: str, spread: str, hot_share: float = 0.001) -> DataFrame:
     """Left-join ``facts``, which has one row per key, to ``rows``, whatever share of the rows one key holds.
 

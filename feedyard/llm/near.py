@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import WHITE_SPACE, joined_hashes, run_starts, text_blocks, word_hashes
-from feedyard.llm.columns import join_group_facts
+from feedyard.llm.columns import join_group_facts, with_row_keys
 from feedyard.llm.components import _stored, connected
 from feedyard.sources.tables import read_table
 
@@ -368,10 +368,14 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row left of each class of near duplicates, the one with the smallest id."""
-    classes = near_duplicates(docs, id_col, text_col)
-    dropped = classes.where(~F.col("component_id").eqNullSafe(F.col(id_col))).select(id_col).distinct()
-    return docs.join(dropped, id_col, "anti").select(*docs.columns)
+    """``docs`` with one row left of each class of near duplicates, the one with the smallest id.
+
+    Ids may be null or repeat: a null id loses against any other, and of rows with the same id one stays.
+    """
+    rows = with_row_keys(docs, id_col)
+    classes = near_duplicates(rows, "_row", text_col)
+    dropped = classes.where(F.col("component_id") != F.col("_row")).select("_row")
+    return rows.join(dropped, "_row", "anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

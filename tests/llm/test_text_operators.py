@@ -52,6 +52,18 @@ def test_one_near_duplicate_of_each_class_stays(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, first) in brute.near_classes(texts).items() if i == first}
 
 
+def test_near_duplicates_are_dropped_by_row_where_ids_are_null_or_repeat(spark):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d"))
+    rows = [
+        (1, one), (2, one + " x"), (2, two),  # only one of the texts with id 2 is a near copy
+        (None, three), (None, three + " x"), (None, one + " y"),
+        (5, four), (5, four + " x"), (5, four), (None, four + " y"),
+        (None, None), (None, None),
+    ]
+    kept = near.drop_near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "-")[0]) for r in kept) == [(0, "-"), (0, "-"), (0, "c"), (1, "a"), (2, "b"), (5, "d")]
+
+
 def test_repeats_match_a_count_of_all_windows(spark, texts):
     found = repeats.remove_repeats(spark.createDataFrame(texts, DOCS).repartition(3), length=60, anchor=20)
     assert {r.doc_id: (bytes(r.kept), len(r.spans)) for r in found.collect()} == brute.without_repeats(texts, 60)
