@@ -29,6 +29,18 @@ def test_copies_keep_one_row_and_treat_null_as_empty(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 6]
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_one_copy_stays_where_ids_are_null_or_repeat(spark, keep):
+    rows = [(1, "a"), (1, "A"), (1, "b"), (2, "a"), (2, "a"), (None, "a"), (None, "c"), (None, "c"), (3, "d"), (3, "d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = exact.with_copies(df, keep=keep).collect()
+    first = {"smallest": 1, "largest": 2}[keep]
+    assert len(found) == len(rows)
+    assert {(r.text.lower(), r.keep_id, r.group_size) for r in found} == {("a", first, 5), ("b", 1, 1), ("c", None, 2), ("d", 3, 2)}
+    kept = [(r.text.lower(), r.doc_id) for r in exact.drop_copies(df, keep=keep).collect()]
+    assert sorted(kept) == [("a", first), ("b", 1), ("c", None), ("d", 3)]
+
+
 def test_copies_of_one_text_that_fills_most_of_the_table(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
     assert exact.drop_copies(df).count() == 1001
