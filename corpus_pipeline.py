@@ -32,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return benchmarks.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    return benchmarks.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"), short=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 An item with room for ``k`` edits is split into ``k + 1`` pieces.  Wherever the item occurs with at most
 ``k`` edits, one piece is unchanged, so it is enough to look for exact pieces (all at once, with an
 Aho-Corasick automaton) and to measure the edit distance around each hit (Myers' bit-parallel algorithm).
+Short items would be found by chance with edits or inside words, so they count only unchanged, as whole words.
 """
 
 from __future__ import annotations
@@ -44,11 +45,20 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum() for k in (start, end))
+
+
 class Finder:
-    """Finds ``items`` (id, text) in texts, each with up to ``errors`` edits per character."""
+    """Finds ``items`` (id, text) in texts, each with up to ``errors`` edits per character.
+
+    Items under ``least`` characters are found only unchanged and as whole words.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], errors: float):
-        self.items = [(number, text, int(len(text) * errors)) for number, text in items]
+    def __init__(self, items: list[tuple[int, str]], errors: float, least: int = 0):
+        self.least = least
+        self.items = [(number, text, int(len(text) * errors) if len(text) >= least else 0) for number, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -66,7 +76,9 @@ class Finder:
         starts: dict[int, set[int]] = {}
         for last, places in self.pieces.iter(text):
             for k, end in places:
-                starts.setdefault(k, set()).add(last + 1 - end)
+                start, size = last + 1 - end, len(self.items[k][1])
+                if size >= self.least or whole_words(text, start, start + size):
+                    starts.setdefault(k, set()).add(start)
         for k, found in starts.items():
             number, item, edits = self.items[k]
             best, searched = (edits + 1, 0), -1
@@ -84,17 +96,17 @@ class Finder:
 
 
 def _finders(
-    docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, errors: float, least: int, block: int
+    docs: DataFrame, benchmark: DataFrame, item_col: str, text_col: str, errors: float, least: int, short: bool, block: int
 ) -> list[Callable[[], Finder]]:
     """One finder for each ``block`` of items, built once in each Python worker that uses it."""
     context, finders, items = docs.sparkSession.sparkContext, [], []
 
     def add(items: list[tuple[int, str]]) -> None:
         shared, built = context.broadcast(items), []
-        finders.append(lambda: built[0] if built else built.append(Finder(shared.value, errors)) or built[0])
+        finders.append(lambda: built[0] if built else built.append(Finder(shared.value, errors, least)) or built[0])
 
     for row in benchmark.select(item_col, text_col).distinct().toLocalIterator():
-        if len(text := plain(row[1])) >= least:
+        if len(text := plain(row[1])) >= (1 if short else least):
             items.append((row[0], text))
         if len(items) == block:
             add(items)
@@ -113,14 +125,16 @@ def find_leaks(
     item_text_col: str = "text",
     errors: float = 0.05,
     least: int = 30,
+    short: bool = False,
     block: int = 20_000,
 ) -> DataFrame:
     """Each text and benchmark item that occurs in it: the two ids, ``distance`` (edits) and ``end``.
 
     ``errors`` is the number of edits allowed per character of an item.  Case and white space do not count;
-    ``end`` is where the match ends in the text with single spaces.  Items under ``least`` characters are left
-    out, as they occur by chance.  Items are broadcast in blocks of ``block``; each block reads the texts once.
-    Null and empty texts hold no item; rows repeated in ``docs`` are reported again.
+    ``end`` is where the match ends in the text with single spaces.  Items under ``least`` characters occur
+    by chance: they are left out or, with ``short``, found where they stand unchanged as whole words.  Items
+    are broadcast in blocks of ``block``; each block reads the texts once.  Null and empty texts hold no item;
+    rows repeated in ``docs`` are reported again.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kinds = dict(texts.dtypes)["id"], dict(benchmark.dtypes)[item_col]
@@ -140,7 +154,7 @@ def find_leaks(
         return work
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for finder in _finders(docs, benchmark, item_col, item_text_col, errors, least, block):
+    for finder in _finders(docs, benchmark, item_col, item_text_col, errors, least, short, block):
         found = found.unionByName(texts.mapInArrow(search(finder), schema))
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
@@ -153,10 +167,11 @@ def drop_leaks(
     item_text_col: str = "text",
     errors: float = 0.05,
     least: int = 30,
+    short: bool = False,
     block: int = 20_000,
 ) -> DataFrame:
     """``docs`` without the texts in which ``find_leaks`` finds an item."""
-    for finder in _finders(docs, benchmark, item_col, item_text_col, errors, least, block):
+    for finder in _finders(docs, benchmark, item_col, item_text_col, errors, least, short, block):
 
         def clean(batch: pa.RecordBatch, finder: Callable[[], Finder] = finder) -> np.ndarray:
             return np.array([next(finder().find(plain(text.as_py())), None) is None for text in batch[text_col]], bool)
@@ -167,4 +182,4 @@ def drop_leaks(
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that occur in documents."""
-    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), short=True)

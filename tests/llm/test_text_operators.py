@@ -9,6 +9,7 @@ import random
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from feedyard.llm import benchmarks, bpe, near, repeats, toxicity, warc
 from tests.llm import brute
 
@@ -101,6 +102,17 @@ def test_leaks_are_found_with_edits_and_clean_texts_stay(spark):
     assert benchmarks.find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def test_short_items_are_found_unchanged_as_whole_words(spark, scratch):
+    rows = [(1, "So: What is  a quark? Well"), (2, "what is a quarks"), (3, "what is a quart"), (4, "what is a quark"), (5, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    items = spark.createDataFrame([(7, "What is a quark"), (8, ""), (9, None)], "item_id long, text string")
+    root = os.path.join(scratch, "short-items")
+    docs.write.parquet(f"{root}/documents.parquet")
+    items.write.parquet(f"{root}/benchmark.parquet")
+    assert sorted(tuple(r) for r in benchmarks.document_leaks(spark, root).collect()) == [(1, 7, 0, 19), (4, 7, 0, 15)]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, root).collect()) == [2, 3, 5]
+
+
 def test_bit_parallel_distance_equals_the_table():
     pick = random.Random(2)
     for _ in range(300):
