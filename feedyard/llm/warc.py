@@ -11,6 +11,7 @@ reports the bytes between as a gap.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -99,8 +100,8 @@ class Damage(ValueError):
     """A failed check of a record."""
 
 
-def _record(data: bytes, at: int) -> tuple[int, dict]:
-    """Read the record at ``at``: the position after it, and its fields."""
+def _record(data: bytes, at: int, proof: bool = False) -> tuple[int, dict]:
+    """Read the record at ``at``: the position after it, and its fields.  With ``proof`` its digest has to confirm the payload."""
     version = VERSION.match(data, at)
     if not version:
         raise Damage("no version line")
@@ -127,6 +128,10 @@ def _record(data: bytes, at: int) -> tuple[int, dict]:
         declared = int(found[1]) if found else None
     digest = headers.get("warc-payload-digest", "")
     kind = headers.get("warc-type")
+    if proof:
+        own = hashlib.sha1(payload).digest()
+        if digest.lower() not in (f"sha1:{own.hex()}", f"sha1:{base64.b32encode(own).decode().lower()}"):
+            raise Damage("no digest confirms the payload")
     if kind != "revisit":
         declared = len(payload)
         own = hashlib.sha1(payload).hexdigest()
@@ -144,51 +149,87 @@ def _record(data: bytes, at: int) -> tuple[int, dict]:
     }
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes]:
-    """Unpack the compressed member at ``at``: the position after it, and its content."""
-    unpack = zlib.decompressobj(wbits=31)
+def _member(data: bytes, at: int) -> tuple[int, bytes, str]:
+    """Unpack the compressed member at ``at``: the position after it, its content, and what ended it early, if anything did."""
+    view, unpack = memoryview(data), zlib.decompressobj(wbits=31)
     try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as problem:
-        raise Damage("a damaged compressed member") from problem
-    if not unpack.eof:
-        raise Damage("a compressed member without end")
-    return len(data) - len(unpack.unused_data), content
+        content = unpack.decompress(view[at:])
+        return len(data) - len(unpack.unused_data), content, "" if unpack.eof else "a compressed member without end"
+    except zlib.error:
+        pass
+    # An error discards what its call unpacked: go up to it in steps, and from the last step on byte by byte.
+    unpack, parts, step = zlib.decompressobj(wbits=31), [], 1 << 14
+    while at < len(data):
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(view[at : at + step]))
+            at += step
+        except zlib.error:
+            if step == 1:
+                break
+            unpack, step = before, 1
+    return at, b"".join(parts), "a damaged compressed member"
+
+
+def _unpacked_records(content: bytes, proof: bool) -> tuple[list[dict], str]:
+    """The valid records of a member's content, and the first check that failed there."""
+    found, problem, at = [], "", 0
+    while at < len(content):
+        try:
+            at, fields = _record(content, at, proof)
+            found.append(fields)
+        except Damage as damage:
+            problem = problem or str(damage)
+            start = VERSION.search(content, at + 1)
+            at = start.start() if start else len(content)
+    return found, problem
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive, and between them a row with ``problem`` for each gap.
 
-    A record or gap has the ``position`` and ``length`` of its bytes in the archive; records that share a
-    compressed member share its position.
+    A record or gap has the ``position`` and ``length`` of its bytes in the archive; records and gaps that share
+    a compressed member share its position.  Of a member that breaks off, the records before the break are
+    read; if its bytes are damaged, only those that their digest confirms, as damage shows late.
     """
-    at, gap, problem = 0, None, ""
+    at, gap, problem, rescued = 0, None, "", []
+
+    def closed(end: int) -> Iterator[dict]:
+        yield {"position": gap, "length": end - gap, "problem": problem}
+        for start, fields in rescued:
+            yield {"position": start, "length": end - start, **fields}
+
     while at < len(data):
+        inner, plain_from = "", at + 1
         try:
             if data.startswith(MEMBER, at):
-                after, content = _member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    inner, fields = _record(content, inner)
-                    found.append(fields)
+                after, content, broken = _member(data, at)
+                found, inner = _unpacked_records(content, broken == "a damaged compressed member")
+                if broken and found:
+                    rescued += [(at, fields) for fields in found]
+                    plain_from = after  # what was unpacked is not read again as plain records
+                if broken or inner and not found:
+                    raise Damage(broken or inner)
             else:
                 after, fields = _record(data, at)
                 found = [fields]
         except Damage as damage:
             if gap is None:
                 gap, problem = at, str(damage)
-            starts = [m.start() for m in [VERSION.search(data, at + 1)] if m]
+            starts = [m.start() for m in [VERSION.search(data, plain_from)] if m]
             starts += [i for i in [data.find(MEMBER, at + 1)] if i >= 0]
             at = min(starts, default=len(data))
             continue
         if gap is not None:
-            yield {"position": gap, "length": at - gap, "problem": problem}
-            gap = None
+            yield from closed(at)
+            gap, rescued = None, []
+        if inner:
+            yield {"position": at, "length": after - at, "problem": inner}
         for fields in found:
             yield {"position": at, "length": after - at, **fields}
         at = after
     if gap is not None:
-        yield {"position": gap, "length": len(data) - gap, "problem": problem}
+        yield from closed(len(data))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 
@@ -168,3 +169,25 @@ def test_reader_recovers_after_damage():
     assert [bytes(r["payload"]) for r in rows if "payload" in r] == [b"one", b"three"]
     assert sum(r["length"] for r in rows) == len(members[0] + members[1] + members[2]) + 7
     assert list(warc.salvage(b"")) == []
+
+
+def test_reader_recovers_records_inside_a_damaged_member():
+    """Archives compressed as one member, damaged on purpose."""
+    payloads = lambda data: [bytes(r["payload"]) for r in warc.salvage(data) if "payload" in r]
+    good = [record(b"one"), record(b"two"), record(b"three")]
+    packed = gzip.compress(good[0] + good[1][:-9] + good[2])
+    assert payloads(packed + gzip.compress(good[1])) == [b"one", b"three", b"two"]
+    assert sum("problem" in r for r in warc.salvage(packed)) == 1
+
+    noise = [random.Random(k).randbytes(30_000).hex().encode() for k in range(4)]
+    digests = [b"WARC-Payload-Digest: sha1:%s\r\nContent-Length" % hashlib.sha1(n).hexdigest().encode() for n in noise]
+    packed = gzip.compress(b"".join(record(n).replace(b"Content-Length", d, 1) for n, d in zip(noise, digests, strict=True)))
+    assert payloads(packed[: len(packed) * 5 // 8]) == noise[:2]
+    assert payloads(packed[: len(packed) * 5 // 8] + gzip.compress(good[0])) == [*noise[:2], b"one"]
+    wrong = bytearray(packed)
+    wrong[len(packed) * 5 // 8] ^= 0xFF
+    found = payloads(bytes(wrong))
+    assert found[:2] == noise[:2] and set(found) <= set(noise)
+    unproven = bytearray(gzip.compress(b"".join(map(record, noise))))
+    unproven[-8] ^= 0xFF
+    assert payloads(bytes(unproven)) == []
