@@ -69,20 +69,42 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word, A-Z lower-cased, and the number of words before each text, plus the total."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; no word reaches beyond its text."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~separators[data]
     before, after = np.empty_like(inside), np.empty_like(inside)
     before[1:], after[:-1] = inside[:-1], inside[1:]
     before[offsets[offsets < len(data)]] = False
     after[offsets[offsets > 0] - 1] = False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for the bytes of each span, A-Z lower-cased."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[LOWER[data]] * powers(len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * powers(len(data), inverse=True)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * powers(len(data), inverse=True)[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word, A-Z lower-cased, and the number of words before each text, plus the total."""
+    starts, ends = word_spans(data, offsets, separators)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words, A-Z lower-cased, each followed by one space, and where each word starts in them."""
+    lengths = ends - starts
+    firsts = np.concatenate([[0], np.cumsum(lengths + 1)])
+    spaced = np.full(firsts[-1], 32, np.uint8)
+    steps = np.arange(lengths.sum())
+    shift = np.repeat(starts - (firsts[:-1] - np.arange(len(starts))), lengths)
+    spaced[steps + np.repeat(np.arange(len(starts)), lengths)] = LOWER[data[steps + shift]]
+    return spaced, firsts
 
 
 def joined_hashes(hashes: np.ndarray, starts: np.ndarray, steps: tuple[int, ...]) -> np.ndarray:
