@@ -143,7 +143,7 @@ def source_divergence(
         return spark.read.schema(df.schema).parquet(folders[-1])
 
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counts = stored(rows.mapInArrow(count_terms, _ROWS).withColumn("digest", digest("term")), "term-counts")
+    counts = stored(rows.mapInArrow(count_terms, _ROWS), "term-counts").withColumn("digest", digest("term"))
     texts = stored(counts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "term-texts")
     shared = stored(texts.where("term <> last").select("digest", F.lit(True).alias("shared")), "shared-digests")
     # ``split`` is the term itself where its digest stands for several, else null.
