@@ -1,12 +1,13 @@
-"""Phrase mining after Toivonen: a sample proposes phrases, passes over all texts count them and their border.
+"""Phrase mining after Toivonen: a sample proposes phrases, a pass over all texts counts them and their border.
 
-Every part of a frequent phrase is frequent.  So a pass counts those phrases whose parts, one word shorter
-at either end, are both proposed: the proposed phrases and their negative border.  If a phrase turns out
-frequent that was not proposed, longer ones may have been missed, and a further pass counts just these.
-When all frequent phrases were proposed the result is complete, whatever the sample held.
+Every part of a frequent phrase is frequent.  So the pass counts those phrases whose parts, one word shorter
+at either end, are both proposed: the proposed phrases and their negative border.  If a phrase of the border
+turns out frequent, longer ones may have been missed.  Then an expansion pass counts it and everything that
+can be built from such phrases, up to full length at once, which closes the result whatever the sample held.
 
 Proposed phrases are kept as a bit table of fixed size.  Phrases that share a bit are counted needlessly at
-worst, never missed.
+worst, never missed.  Only proposed phrases travel as text in the first pass; the border, which is far
+larger, is counted by short keys, and what is frequent there is counted again by its text.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from feedyard.llm.arrays import byte_table, joined_hashes, mixed, span_hashes, spaced_words, text_blocks, word_spans
+from feedyard.llm.arrays import byte_table, mixed, span_hashes, spaced_words, text_blocks, word_spans
 from feedyard.session import fresh_dir
 from feedyard.sources.files import remove_working_folder
 from feedyard.sources.tables import read_table
@@ -29,8 +30,11 @@ _ENDS = byte_table(b".,;:!?\n\x0b\x0c\r")
 _BETWEEN = _ENDS | byte_table(b" \t")
 #: Bits of the table of proposed phrases, as a power of two: 8 megabytes.
 _BITS = 26
-_FLUSH_BYTES = 1 << 23
-_ROWS = "lang string, length int, phrase string, key long, count long"
+_FLUSH_BYTES = 1 << 22
+#: An item is the start of a phrase's key; language, line end and phrase follow where the phrase was proposed.  Keys that
+#: start alike are counted together, which can only bring up more phrases to count by their text.
+_ITEMS = "item binary, count long"
+_KEY_BYTES = 5
 
 
 def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -39,101 +43,130 @@ def _has(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def phrase_keys(
-    data: np.ndarray, offsets: np.ndarray, salts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """For a block of texts: where words start and end, their text, and by length the phrases' first words and keys.
+    hashes: np.ndarray, joined: np.ndarray, salts: np.ndarray, extends: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """By length: first words and keys of phrases, and which of them ``extends`` lets be part of longer ones.
 
-    The key of a phrase depends on its words and the ``salts`` of its text.  Keys stand at the phrase's first word.
+    A phrase comes up if both its parts, one word shorter, may be extended.  ``hashes`` and ``salts`` have a
+    value for each word, ``joined`` says whether the next word continues the phrase.
     """
-    starts, ends = word_spans(data, offsets, _BETWEEN)
-    text = np.searchsorted(offsets, starts, "right") - 1
-    piece = np.cumsum(_ENDS[data])[starts] if len(starts) else starts
-    hashes, firsts, keys = span_hashes(data, starts, ends), [], []
+    first, mark = np.arange(len(hashes)), np.zeros(len(hashes) + 1, bool)
+    key = mixed(hashes ^ salts)
     for length in range(1, LONGEST + 1):
-        first = np.arange(len(starts) - length + 1)
-        last = first + length - 1
-        first = first[(text[first] == text[last]) & (piece[first] == piece[last])]
-        key = np.zeros(len(starts), np.uint64)
-        key[first] = mixed(joined_hashes(hashes, first, tuple(range(length))) ^ salts[text[first]])
-        firsts.append(first)
-        keys.append(key)
-    return starts, ends, text, firsts, keys
-
-
-def _summed(langs: list[str], blocks: list[tuple[np.ndarray, np.ndarray]], found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """One row for each different phrase; ``found``: key, text, length, block, and where its words begin and end."""
-    key, text, length, block, begin, end = (np.concatenate(part) for part in zip(*found, strict=True))
-    keys, first, count = np.unique(key, return_index=True, return_counts=True)
-    bodies = [spaced.tobytes() for spaced, _ in blocks]
-    phrases = [bodies[k][a:b] for k, a, b in zip(block[first].tolist(), begin[first].tolist(), end[first].tolist(), strict=True)]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(langs, pa.string()).take(pa.array(text[first])),
-            pa.array(length[first].astype(np.int32)),
-            pa.array(phrases, pa.binary()).cast(pa.string()),
-            pa.array(keys.view(np.int64)),
-            pa.array(count),
-        ],
-        ["lang", "length", "phrase", "key", "count"],
-    )
-
-
-def _counter(proposed, counted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count phrases whose shorter parts are ``proposed``, without those that a pass over ``counted`` took in.
-
-    Both are broadcast bit tables.  Single words are counted in the first pass, where ``counted`` is None.
-    """
+        own = extends(first, key)
+        yield length, first, key, own
+        mark[:] = False
+        mark[first] = own
+        both = own & mark[first + 1] & joined[first + length - 1]
+        first = first[both]
+        key = mixed(key[both] * np.uint64(2 * length + 1) + hashes[np.minimum(first + length, len(hashes) - 1)])
+
+
+class _Settled:
+    """Tells, length by length, which phrases of a block the first pass left open."""
+
+    def __init__(self, proposed: np.ndarray, frequent: np.ndarray, words: int) -> None:
+        self.proposed, self.frequent, self.parts = proposed, frequent, np.ones(words + 1, bool)
+        self.open = self.parts
+
+    def __call__(self, first: np.ndarray, key: np.ndarray) -> np.ndarray:
+        counted, proposed = self.parts[first] & self.parts[first + 1], _has(self.proposed, key)
+        self.parts = np.zeros(len(self.parts), bool)
+        self.parts[first] = counted & proposed
+        extends = ~counted | _has(self.frequent, key)
+        self.open = extends & ~(counted & proposed)
+        return extends
+
+
+class _Words:
+    """The words of some blocks of text, and the phrases found among them."""
+
+    def __init__(self) -> None:
+        self.size, self.count, self.bytes = 0, 0, 0
+        self.bodies: list[np.ndarray] = []
+        self.places: list[np.ndarray] = []
+        self.texts: list[np.ndarray] = []
+        self.keys: list[np.ndarray] = []
+        self.phrases: list[np.ndarray] = []
+
+    def add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> None:
+        spaced, begins = spaced_words(data, starts, ends)
+        self.bodies.append(spaced)
+        self.places.append(begins[:-1] + self.bytes)
+        self.texts.append(text.astype(np.int32))
+        self.size, self.count, self.bytes = self.size + len(data), self.count + len(starts), self.bytes + len(spaced)
+
+    def summed(self, langs: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """One row for each different phrase; those of length 0 have a key only."""
+        keys, index, count = np.unique(np.concatenate(self.keys), return_index=True, return_counts=True)
+        first, length = np.divmod(np.concatenate(self.phrases)[index], LONGEST + 1)
+        bare, raw = length == 0, keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+        ends = np.arange(0, _KEY_BYTES * int(bare.sum()) + 1, _KEY_BYTES, dtype=np.int32)
+        border = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(raw[bare].tobytes())])
+        yield _items(border, count[bare])
+        first, length = first[~bare], length[~bare]
+        places, body = np.concatenate([*self.places, [self.bytes]]), np.concatenate(self.bodies).tobytes()
+        parts = (keys[~bare].tolist(), np.concatenate(self.texts)[first].tolist(), places[first].tolist(), (places[first + length] - 1).tolist())
+        yield _items([key.to_bytes(8)[:_KEY_BYTES] + langs[text] + body[a:b] for key, text, a, b in zip(*parts, strict=True)], count[~bare])
+
+
+def _items(items: pa.Array | list[bytes], count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(items, pa.binary()), pa.array(count)], ["item", "count"])
+
+
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each block of texts: its bytes, then for each word start, end, hash, row, salt, and whether the next one follows on."""
+    salts = batch["salt"].to_numpy().view(np.uint64)
+    for row, data, offsets in text_blocks(batch["text"]):
+        starts, ends = word_spans(data, offsets, _BETWEEN)
+        if len(starts):
+            text = row + np.searchsorted(offsets, starts, "right") - 1
+            piece = np.cumsum(_ENDS[data])[starts]
+            joined = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), False)
+            yield data, starts, ends, span_hashes(data, starts, ends), text, salts[text], joined
+
+
+def _counter(proposed: Broadcast, frequent: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the ``proposed`` phrases and their border; or, given what proved ``frequent``, what this left open."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, salts = batch["lang"].to_pylist(), batch["salt"].to_numpy().view(np.uint64)
-            blocks, found, size, words = [], [], 0, np.zeros(len(batch), np.int64)
-            for row, data, offsets in text_blocks(batch["text"]):
-                starts, ends, text, firsts, keys = phrase_keys(data, offsets, salts[row : row + len(offsets) - 1])
-                words[row : row + len(offsets) - 1] = np.diff(np.searchsorted(starts, offsets))
-                spaced, begins = spaced_words(data, starts, ends)
-                for length, first in enumerate(firsts, 1):
-                    if length > 1:
-                        one, other = (keys[length - 2][first + k] for k in (0, 1))
-                        wanted = _has(proposed.value, one) & _has(proposed.value, other)
-                        if counted is not None:
-                            wanted &= ~(_has(counted.value, one) & _has(counted.value, other))
-                        first = first[wanted]
-                    elif counted is not None:
-                        continue
-                    same = [np.full(len(first), v) for v in (length, len(blocks))]
-                    found.append((keys[length - 1][first], row + text[first], *same, begins[first], begins[first + length] - 1))
-                blocks.append((spaced, begins))
-                size += len(data)
-                if size > _FLUSH_BYTES:
-                    yield _summed(langs, blocks, found)
-                    blocks, found, size = [], [], 0
-            if found:
-                yield _summed(langs, blocks, found)
-            if counted is None:
-                none = pa.array(np.zeros(len(batch), np.int64))
-                columns = [batch["lang"], none.cast(pa.int32()), pa.array([""] * len(batch)), none, pa.array(words)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "length", "phrase", "key", "count"])
+            words, totals = _Words(), np.zeros(len(batch), np.int64)
+            langs = [f"{lang}\n".encode() for lang in batch["lang"].to_pylist()]
+            for data, starts, ends, hashes, text, salts, joined in _words(batch):
+                totals += np.bincount(text, minlength=len(batch))
+                settled = frequent and _Settled(proposed.value, frequent.value, len(hashes))
+                extends = settled or (lambda _, key: _has(proposed.value, key))
+                for length, first, key, named in phrase_keys(hashes, joined, salts, extends):
+                    if settled:
+                        first, key, named = first[settled.open], key[settled.open], True
+                    words.keys.append(key)
+                    words.phrases.append((first + words.count) * (LONGEST + 1) + np.where(named, length, 0))
+                words.add(data, starts, ends, text)
+                if words.size > _FLUSH_BYTES:
+                    yield from words.summed(langs)
+                    words = _Words()
+            if words.count:
+                yield from words.summed(langs)
+            if not frequent:
+                yield _items([bytes(_KEY_BYTES) + lang for lang in langs], totals)  # the empty phrase stands for all words
 
     return work
 
 
 def _sampled_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of all phrases that can be part of a longer one, with their counts."""
+    """The starts of the keys of all phrases, with their counts."""
     for batch in batches:
-        salts = batch["salt"].to_numpy().view(np.uint64)
-        for row, data, offsets in text_blocks(batch["text"]):
-            *_, firsts, keys = phrase_keys(data, offsets, salts[row : row + len(offsets) - 1])
-            every = np.concatenate([key[first] for first, key in zip(firsts[:-1], keys, strict=False)])
-            different, count = np.unique(every, return_counts=True)
+        for _, _, _, hashes, _, salts, joined in _words(batch):
+            every = phrase_keys(hashes, joined, salts, lambda _, key: np.ones(len(key), bool))
+            different, count = np.unique(np.concatenate([key for _, _, key, _ in every]) >> np.uint64(64 - 8 * _KEY_BYTES), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(different.view(np.int64)), pa.array(count)], ["key", "count"])
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
-    """The bits of ``key``, collected as at most a million words of 64 bits."""
-    place = F.shiftrightunsigned("key", 64 - _BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _BITS}) & 63 as int))")
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    """The bits of ``place``, the leading bits of a key, collected as at most a million words of 64 bits."""
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    words = keys.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(1 << (_BITS - 6), np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint8)
@@ -144,9 +177,9 @@ def count_phrases(
 ) -> tuple[DataFrame, str]:
     """All phrases of up to four words that occur ``min_count`` times or more in a language.
 
-    Returns a stored table (``lang``, ``length``, ``phrase``, ``key``, ``count``) and its folder.  Its rows of length 0
+    Returns a table (``lang``, ``length``, ``phrase``, ``count``) and the folder that it reads.  Its rows of length 0
     hold the number of all words of a language.  ``sample`` is the share of rows that propose phrases; it
-    changes the number of passes, never the result.
+    changes the work, never the result.
     """
     spark = docs.sparkSession
     lang = F.coalesce(lang_col, F.lit("und"))
@@ -154,17 +187,28 @@ def count_phrases(
     # The place counts too, so that copies of one text are drawn in proportion.
     drawn = rows.where(F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1000)) < int(sample * 1000))
     seen = drawn.select("salt", "text").mapInArrow(_sampled_keys, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    counted, proposed = None, _bit_table(seen.where(F.col("count") >= max(2, int(sample * min_count / 2))))
-    out, schema, step = fresh_dir(spark, "phrases"), StructType.fromDDL(_ROWS), 0
-    while True:
-        tables = [None if t is None else spark.sparkContext.broadcast(t) for t in (proposed, counted)]
-        found = rows.mapInArrow(_counter(*tables), schema).groupBy(*schema.names[:-1]).agg(F.sum("count").alias("count"))
-        found.where((F.col("length") == 0) | (F.col("count") >= min_count)).write.parquet(f"{out}/{step}")
-        frequent = spark.read.schema(schema).parquet(f"{out}/{step}").where(F.col("length").between(1, LONGEST - 1))
-        counted, proposed = proposed, proposed | _bit_table(frequent)
-        step += 1
-        if np.array_equal(counted, proposed):
-            return spark.read.schema(schema).parquet(*[f"{out}/{k}" for k in range(step)]), out
+    least, out = max(2, int(sample * min_count / 2)), fresh_dir(spark, "phrases")
+    proposed = _bit_table(seen.where(F.col("count") >= least).select(F.shiftright("key", 8 * _KEY_BYTES - _BITS).alias("place")))
+
+    has_text = F.octet_length("item") > _KEY_BYTES
+
+    def passed(name: str, *tables: np.ndarray) -> DataFrame:
+        shared = [spark.sparkContext.broadcast(table) for table in tables]
+        found = rows.mapInArrow(_counter(*shared), _ITEMS).groupBy("item").agg(F.sum("count").alias("count"))
+        found.where((F.col("count") >= min_count) | (has_text & F.expr("endswith(item, X'0A')"))).write.parquet(f"{out}/{name}")
+        return spark.read.schema(_ITEMS).parquet(f"{out}/{name}")
+
+    found = passed("proposed", proposed)
+    place = F.shiftright(F.conv(F.hex(F.substring("item", 1, 4)), 16, 10).cast("long"), 32 - _BITS)
+    frequent = proposed | _bit_table(found.where(~has_text).select(place.alias("place")))
+    if not np.array_equal(frequent, proposed):
+        found = found.unionByName(passed("expanded", proposed, frequent))
+    text = F.decode(F.expr(f"substring(item, {_KEY_BYTES + 1})"), "utf-8")
+    named = found.where(has_text).select(text.alias("text"), F.substring_index(text, "\n", -1).alias("phrase"), "count")
+    return named.select(
+        F.expr("left(text, length(text) - length(phrase) - 1)").alias("lang"),
+        F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("length"), "phrase", "count",
+    ), out
 
 
 def _cuts(phrase: str) -> Column:
