@@ -21,7 +21,7 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``keep`` says which id of a group of copies stays: the ``smallest`` or the ``largest``.  A null text
     counts as empty, and empty texts are copies of each other.  A null id loses against any other; of
     rows that repeat the kept id as well as the text, one is kept.  Columns of ``docs`` named like an added
-    one are replaced.
+    one, or ``_row``, are replaced; ``drop_copies`` keeps them.
     """
     added = ["keep_id", "group_size", "kept", "text_sha256"]
     pick = {"smallest": F.min, "largest": F.max}[keep]
@@ -52,7 +52,10 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """``docs`` without the copies that ``with_copies`` drops, in the same columns."""
-    return with_copies(docs, id_col, text_col, keep).where("kept").select(*docs.columns)
+    # Numbered names, so that no column is taken for one of the added ones.
+    names = {column: f"column{k}" for k, column in enumerate(docs.columns)}
+    found = with_copies(docs.toDF(*names.values()), names[id_col], names[text_col], keep)
+    return found.where("kept").select(*names.values()).toDF(*docs.columns)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -316,9 +316,9 @@ def near_duplicates(
 
     # One text stands for all with the same set.
     first = signed.where("n_shingles > 0").groupBy("number").agg(
-        F.min(F.struct("id", "content", "n_shingles", "sketch")).alias("first"), F.count("*").alias("rows")
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "content", "n_shingles", "sketch")).alias("first"), F.count("*").alias("rows")
     )
-    sets = _stored(first.select("number", "first.*", "rows"), "sets")
+    sets = _stored(first.select("number", "first.*", "rows").drop("nameless"), "sets")
     members = join_group_facts(places, regions, ["region"], "members", "number").where("members is not null")
     parts = F.ceil(F.col("members") / region_size)
     members = members.withColumn("parts", parts).join(sets.drop("rows"), "number")
@@ -372,10 +372,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Ids may be null or repeat: a null id loses against any other, and of rows with the same id one stays.
     """
-    rows = with_row_keys(docs, id_col)
-    classes = near_duplicates(rows, "_row", text_col)
+    names = {column: f"column{k}" for k, column in enumerate(docs.columns)}  # none is called ``_row``
+    rows = with_row_keys(docs.toDF(*names.values()), names[id_col])
+    classes = near_duplicates(rows, "_row", names[text_col])
     dropped = classes.where(F.col("component_id") != F.col("_row")).select("_row")
-    return rows.join(dropped, "_row", "anti").select(*docs.columns)
+    return rows.join(dropped, "_row", "anti").select(*names.values()).toDF(*docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,14 @@ def test_one_copy_stays_where_ids_are_null_or_repeat(spark, keep):
     assert sorted(kept) == [("a", first), ("b", 1), ("c", None), ("d", 3)]
 
 
+def test_callers_columns_keep_their_values(spark):
+    added = ["keep_id", "group_size", "kept", "text_sha256", "_row", "_digest", "column0"]
+    docs = spark.createDataFrame([(1, "a"), (2, "A"), (2, "b")], "doc_id long, text string").select("*", *[F.lit(f"my {c}").alias(c) for c in added])
+    kept = exact.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "a", *[f"my {c}" for c in added]), (2, "b", *[f"my {c}" for c in added])]
+
+
 def test_copies_of_one_text_that_fills_most_of_the_table(spark):
     df = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
     assert exact.drop_copies(df).count() == 1001
@@ -108,6 +116,14 @@ def test_mined_rules_judge_urls_that_no_rule_covers(spark):
     assert found[100].verdict == "block" and found[101].verdict == "allow"
 
 
+def test_urls_that_share_many_tokens_do_not_multiply_rules(spark):
+    shared = "&".join(f"utm{k}=v{k}" for k in range(30))
+    rows = [(k, f"http://{'casino.net/win' if k % 2 else 'example.net/en/news'}/{k}?{shared}") for k in range(100)]
+    rows += [(100, f"http://x.com/win?{shared}"), (101, f"http://x.com/news?{shared}"), (102, None)]
+    found = by_id(urls.filter_urls(spark.createDataFrame(rows, "page_id long, url string")), "page_id")
+    assert len(found) == 103 and [found[k].verdict for k in (100, 101, 102)] == ["block", "allow", "allow"]
+
+
 def test_chat_round_trip_with_control_strings(spark):
     rows = [
         (1, 2, "assistant", "<|end|> \\ <\\|x|"), (1, 1, "user", "a<"), (1, 3, "assistant", None), (1, 3, "assistant", "|text|>$1"),

@@ -54,6 +54,14 @@ def test_one_near_duplicate_of_each_class_stays(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, first) in brute.near_classes(texts).items() if i == first}
 
 
+def test_smallest_id_names_a_class_beside_null_ids(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(None, text), (5, f"{text} x"), (6, text), (None, "alone")], DOCS)
+    assert sorted((r.doc_id or 0, r.component_id) for r in near.near_duplicates(docs).where("n_shingles > 1").collect()) == [(0, 5), (5, 5), (6, 5)]
+    named = docs.selectExpr("doc_id", "text", "'mine' as _row")
+    assert [tuple(r) for r in near.drop_near_duplicates(named).where("text <> 'alone'").collect()] == [(5, f"{text} x", "mine")]
+
+
 def test_near_duplicates_are_dropped_by_row_where_ids_are_null_or_repeat(spark):
     one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d"))
     rows = [
