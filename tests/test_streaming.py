@@ -56,6 +56,8 @@ class FeedDrip:
             target = os.path.join(self.folder, f"part-{i:05d}.parquet")
             if not os.path.exists(target):
                 shutil.copy(path, target)
+                # The stream takes files in the order of their times.
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
     def stream(self, spark):
         return stream_feed_lines(spark, self.root, max_files=1)
