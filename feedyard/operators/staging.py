@@ -9,8 +9,8 @@ from feedyard.functions.feed import classify_lines
 from feedyard.session import fresh_dir
 
 
-def stage_parsed_lines(lines: DataFrame) -> tuple[DataFrame, str]:
-    """Parse ``lines`` once and write the result; return the written table and its folder.
+def stage_parsed_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id", "arrival_ts")) -> tuple[DataFrame, str]:
+    """Parse ``lines`` once and write the result, with the columns ``keys``; return the written table and its folder.
 
     The staging table holds every line, partitioned by whether it is valid:
     valid lines keep the nested message, rejected ones keep the raw value and
@@ -21,8 +21,7 @@ def stage_parsed_lines(lines: DataFrame) -> tuple[DataFrame, str]:
     """
     classified = classify_lines(lines)
     staged = classified.select(
-        "line_id",
-        "arrival_ts",
+        *keys,
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.col("message")).alias("message"),

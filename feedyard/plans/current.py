@@ -16,6 +16,7 @@ from feedyard.plans.feed import CLASSIFIED_FEED_SQL, feed_messages, utc_hour_sta
 from feedyard.plans.sql_text import json_double, json_long, json_text
 from feedyard.schema import MESSAGE_FIELDS
 from feedyard.session import fresh_dir
+from feedyard.sources.files import folder_numbers
 from feedyard.sources.tables import read_table
 
 # Columns of the current-events table: (output, path in the message).
@@ -93,9 +94,21 @@ def upsert_events(current: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def current_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One row per event, the latest version of archive and live feed; written as a table."""
-    current = current_events_of(all_versions(spark, root)).select("event_id", *EVENT_PAYLOAD)
-    return _written(spark, current, out, "current-events")
+    """One row per event, the latest version of archive and live feed; an upsert into the table at ``out``.
+
+    Events that the table holds already are replaced only by newer versions, and those that the new input
+    lacks stay.  Each run writes a generation of its own, ``<out>/generation=N``, so that readers of the last
+    one are not disturbed and a run that fails leaves it in place.
+    """
+    target = out or fresh_dir(spark, "current-events")
+    last = max(folder_numbers(spark, target, "generation"), default=-1)
+    versions = all_versions(spark, root)
+    if last < 0:
+        current = current_events_of(versions)
+    else:
+        current = upsert_events(spark.read.parquet(f"{target}/generation={last}"), versions)
+    current.write.mode("overwrite").parquet(f"{target}/generation={last + 1}")
+    return spark.read.parquet(f"{target}/generation={last + 1}").select("event_id", *EVENT_PAYLOAD)
 
 
 def current_groups_of(versions: DataFrame) -> DataFrame:

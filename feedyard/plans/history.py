@@ -11,6 +11,7 @@ from feedyard.operators.latest import latest
 from feedyard.plans.current import (
     ALL_VERSIONS_SQL,
     CURRENT_CATEGORIES_SQL,
+    CURRENT_EVENTS_SQL,
     CURRENT_GROUPS_SQL,
     EVENT_PAYLOAD,
     VENUE_FIELDS,
@@ -120,6 +121,31 @@ def event_directory(spark: SparkSession, root: str, out: str | None = None) -> D
     return _report(spark, root, directory_of, out or fresh_dir(spark, "event-directory"))
 
 
+def successors_of(events: DataFrame, days: int = 30) -> DataFrame:
+    """Each cancelled event with the upcoming one that takes its place: the next of its name in its group.
+
+    One sort per group and name finds the successor: going back in time, the earliest later event is a running
+    minimum.
+    """
+    slot = F.when(F.col("status") == "upcoming", F.struct("time", "event_id"))
+    later = Window.partitionBy("group_id", "event_name").orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
+    known = F.col("group_id").isNotNull() & F.col("event_name").isNotNull() & F.col("time").isNotNull()
+    dated = events.where(known & F.col("status").isin("cancelled", "upcoming")).withColumn("next", F.min(slot).over(later))
+    undated = events.where(~known).withColumn("next", F.lit(None).cast("struct<time: bigint, event_id: string>"))
+    moved = F.col("next.time") - F.col("time")
+    soon = moved <= days * 24 * 3_600_000
+    return dated.unionByName(undated).where(F.col("status") == "cancelled").select(
+        "event_id", "group_id", "event_name", "time",
+        F.when(soon, F.col("next.event_id")).alias("successor_id"), F.when(soon, moved).alias("moved_by_ms"),
+    )
+
+
+def rescheduled_events(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Cancelled events with the upcoming event, at most ``days`` later, that takes their place."""
+    events = latest(event_rows(all_versions(spark, root)), "event_id", ["group_id", "event_name", "status", "time"])
+    return successors_of(events.drop("_version"), days)
+
+
 def _report(spark: SparkSession, root: str, report: Callable[[DataFrame], DataFrame], out: str) -> DataFrame:
     """Write ``report`` of all versions to ``out``; the versions are stored for its several passes."""
     folder = fresh_dir(spark, "versions")
@@ -129,6 +155,17 @@ def _report(spark: SparkSession, root: str, report: Callable[[DataFrame], DataFr
     return spark.read.parquet(out)
 
 
+RESCHEDULED_EVENTS_SQL = f"""
+WITH e AS (SELECT event_id, group_id, event_name, status, time FROM ({CURRENT_EVENTS_SQL})),
+pairs AS (SELECT c.event_id, n.event_id AS successor_id, n.time - c.time AS moved_by_ms,
+                 row_number() OVER (PARTITION BY c.event_id ORDER BY n.time, n.event_id) AS rn
+          FROM e c JOIN e n ON c.group_id = n.group_id AND c.event_name = n.event_name AND n.time > c.time
+               AND n.time - c.time <= 2592000000
+          WHERE c.status = 'cancelled' AND n.status = 'upcoming')
+SELECT e.event_id, group_id, event_name, time, successor_id, moved_by_ms
+FROM e LEFT JOIN pairs p ON e.event_id = p.event_id AND rn = 1 WHERE status = 'cancelled'
+"""
+
 # The directory without the venue key, whose form is open.
 EVENT_DIRECTORY_SQL = f"""
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY id {WINNER_ORDER}) AS rn FROM ({ALL_VERSIONS_SQL}))

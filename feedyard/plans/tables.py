@@ -20,6 +20,7 @@ from feedyard.plans.sql_text import json_double, json_long, json_text, struct_pa
 from feedyard.schema import MESSAGE_TABLES
 from feedyard.session import fresh_dir
 from feedyard.sources.files import remove_working_folder
+from feedyard.sources.raw import scan_raw_files, write_raw_files
 from feedyard.sources.sinks import write_dated, write_tables
 from feedyard.sources.tables import read_table, scan_message_tables
 
@@ -49,12 +50,18 @@ def venues_table(spark: SparkSession, root: str) -> DataFrame:
     return archive_table(spark, root, "venues")
 
 
-def build_from_lines(lines: DataFrame, out: str, *keys: str) -> dict[str, DataFrame]:
-    """Batch ETL: replace the four message tables and the quarantine under ``out``; ``keys`` are kept in each."""
-    staged, folder = stage_parsed_lines(lines)
-    valid = staged.where(F.col("part") == "valid").select("line_id", "message.*")
+def build_from_lines(
+    lines: DataFrame, out: str, *keys: str, origin: tuple[str, ...] = ("line_id", "arrival_ts")
+) -> dict[str, DataFrame]:
+    """Batch ETL: replace the four message tables and the quarantine under ``out``.
+
+    ``origin`` names the columns that say where a line came from; ``keys`` are those kept in each message table.
+    """
+    staged, folder = stage_parsed_lines(lines, origin)
+    valid = staged.where(F.col("part") == "valid").select(*origin, "message.*")
     tables = message_tables(valid, *keys)
-    quarantine = staged.where(F.col("part") == "rejected").select("line_id", "reason", "value", "arrival_ts")
+    first, *others = origin
+    quarantine = staged.where(F.col("part") == "rejected").select(first, "reason", "value", *others)
     write_tables({**tables, "quarantine": quarantine}, out)
     remove_working_folder(lines.sparkSession, folder)
     return scan_message_tables(lines.sparkSession, out)
@@ -83,6 +90,21 @@ def load_message_tables(spark: SparkSession, root: str, out: str | None = None)
     return result
 
 
+def tables_from_raw_json(
+    spark: SparkSession, root: str, pattern: str | None = None, store: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Build the four message tables from plain JSON files in hour folders; return the events, each naming its file.
+
+    ``pattern`` says which files below ``store`` to read, such as ``landing/2026/04/*/*/*``; by default all.
+    Without ``store``, the lines of the feed under ``root`` are first written there as such files.
+    """
+    if store is None:
+        store = fresh_dir(spark, "raw-json")
+        write_raw_files(read_table(spark, root, "feed_lines"), store)
+    lines = scan_raw_files(spark, store, pattern)
+    return build_from_lines(lines, out or fresh_dir(spark, "message-tables"), "source_file", origin=("source_file",))["events"]
+
+
 # The written table that each ranking counts.
 RANKED_TABLES = {
     "events": ["top_event_names"],
@@ -139,6 +161,8 @@ SELECT {json_text('description')} AS description, {json_long('duration')} AS dur
 FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL
 """
 
+TABLES_FROM_RAW_JSON_SQL = BUILD_MESSAGE_TABLES_SQL.replace("SELECT", "SELECT source_file,", 1)
+
 _N_VALID = f"(SELECT count(*) FROM ({CLASSIFIED_FEED_SQL}) WHERE reason IS NULL)"
 
 LOAD_MESSAGE_TABLES_SQL = f"""
