@@ -1,4 +1,4 @@
-"""Repeated passages: remove every byte that lies in a long string which also stands somewhere else.
+"""Repeated passages: remove every byte that lies in a long string which also stands somewhere else, or only later copies.
 
 Suffixes can only be sorted where they meet, so the texts are first cut in overlapping strings that bring
 equal passages together.  Each 200-byte window belongs to its anchor, the 32 bytes in it with the smallest
@@ -8,6 +8,7 @@ hash; equal windows have equal anchors.  Neighbouring windows with one anchor fo
 * Runs that are equal as a whole are repeated from end to end.
 * Other runs with a common anchor are compared by a suffix array of their bytes: a window is repeated when the
   neighbour before or after it in suffix order has a longest common prefix of the window's length or more.
+  To keep first copies, those neighbours count instead that stand earlier in the texts: the longest previous factor.
 
 Anchors and runs are told apart by 64-bit hashes, each run by both.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.arrays import BYTE_VALUES, mixed, powers, text_blocks
-from feedyard.llm.columns import join_group_facts
+from feedyard.llm.columns import join_group_facts, with_row_keys
 from feedyard.llm.components import _stored
 from feedyard.sources.tables import read_table
 
@@ -57,8 +58,20 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -
     return hashes[place[first]], run, text[first], first - offsets[text[first]], last - first + 1
 
 
-def repeated_windows(strings: list[bytes], length: int) -> list[np.ndarray]:
-    """For each string, which of its windows of ``length`` bytes stand anywhere else in ``strings``.
+def earlier_matches(positions: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For suffixes in suffix order, whether their longest previous factor reaches the length that ``groups`` share.
+
+    That factor is the longer of the common prefixes with two suffixes: the nearest before and the nearest after
+    in suffix order that have a smaller position.  It reaches the length if either lies in the same group.
+    """
+    # Shifted by group, a running minimum starts anew in each.
+    shift = groups * (int(positions.max(initial=0)) + 1)
+    before, after = positions - shift, positions + shift
+    return (np.minimum.accumulate(before) < before) | (np.minimum.accumulate(after[::-1])[::-1] < after)
+
+
+def repeated_windows(strings: list[bytes], length: int, keep_first: bool = False) -> list[np.ndarray]:
+    """For each string, which of its windows of ``length`` bytes stand anywhere else in ``strings``, or with ``keep_first`` earlier.
 
     Sorts all suffixes by their first 8 bytes, then by as many of these places in a row as fit in 64 bits, and so
     on up to ``length`` bytes; two that stay equal to the end are neighbours with a common prefix of ``length`` or more.
@@ -93,9 +106,12 @@ def repeated_windows(strings: list[bytes], length: int) -> list[np.ndarray]:
     kept = inside[order]
     groups = np.cumsum(steps)[kept]
     order = order[kept]
-    like = np.zeros(len(order), bool)
-    like[1:] = groups[1:] == groups[:-1]
-    like[:-1] |= like[1:]
+    if keep_first:
+        like = earlier_matches(order, groups)
+    else:
+        like = np.zeros(len(order), bool)
+        like[1:] = groups[1:] == groups[:-1]
+        like[:-1] |= like[1:]
     found = np.zeros(size, bool)
     found[order[like]] = True
     return [found[start : end - length + 1] for start, end in zip(starts, ends, strict=True)]
@@ -107,24 +123,28 @@ def _spans(marks: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(a), int(b) + length - 1) for a, b in zip(edges[::2], edges[1::2], strict=True)]
 
 
-def _runs(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+def _runs(texts: DataFrame, length: int, anchor: int, keys: list[str]) -> DataFrame:
+    """The runs of all texts, with the columns ``keys`` of their text."""
+    names = ["anchor", "run", *keys, "start", "windows"]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch["doc"].to_numpy()
             for first, data, offsets in text_blocks(batch["text"]):
                 anchors, runs, text, start, windows = text_runs(data, offsets, length, anchor)
-                columns = [anchors.view(np.int64), runs.view(np.int64), docs[first + text], start, windows]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "run", "doc", "start", "windows"])
+                own = [batch[key].take(pa.array(first + text)) for key in keys]
+                hashes = [pa.array(h.view(np.int64)) for h in (anchors, runs)]
+                yield pa.RecordBatch.from_arrays([*hashes, *own, pa.array(start), pa.array(windows)], names)
 
-    return texts.select("doc", "text").mapInArrow(work, "anchor bigint, run bigint, doc bigint, start bigint, windows bigint")
+    kinds = ", ".join(f"{key} {dict(texts.dtypes)[key]}" for key in keys)
+    return texts.select(*keys, "text").mapInArrow(work, f"anchor bigint, run bigint, {kinds}, start bigint, windows bigint")
 
 
-def _compare_runs(strings: DataFrame, length: int, chunk: int) -> DataFrame:
-    """Repeated spans among the ``bytes`` of runs with the same ``anchor`` and ``part``."""
+def _compare_runs(strings: DataFrame, length: int, chunk: int, keep_first: bool) -> DataFrame:
+    """Repeated spans among the ``bytes`` of runs with the same ``anchor``; to keep first copies, ``row`` orders the texts."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-            marks = repeated_windows([h[3] for h in held], length) if held else []
+            marks = repeated_windows([h[3] for h in held], length, keep_first) if held else []
             rows = [(h[1], h[2] + a, h[2] + b) for h, m in zip(held, marks, strict=True) for a, b in _spans(m, length)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc", "start", "end"])
@@ -140,12 +160,18 @@ def _compare_runs(strings: DataFrame, length: int, chunk: int) -> DataFrame:
                 size += len(row[3])
         yield from spans(held)
 
-    placed = strings.repartition("anchor").sortWithinPartitions("anchor")
+    placed = strings.repartition("anchor").sortWithinPartitions("anchor", *(["row", "start"] if keep_first else []))
     return placed.mapInArrow(work, "doc bigint, start bigint, end bigint")
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR, chunk: int = 1 << 15
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = LENGTH,
+    anchor: int = ANCHOR,
+    chunk: int = 1 << 15,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Take out of every text each byte covered by a ``length``-byte string that also starts anywhere else.
 
@@ -153,38 +179,49 @@ def remove_repeats(
     on the input.  One row per row of ``docs``: its id, ``n_bytes``, ``spans`` (start and end of each unbroken
     removed part) and ``kept`` (the other bytes, which may cut a character).  A repeated row is a repeat of
     its whole text.  ``chunk`` is how many bytes one suffix array takes, if no single anchor has more.
+
+    With ``keep_first`` only strings that also start earlier are removed, so one copy of each passage stays: earlier in
+    the same text, or in a text with a smaller id.  A null id comes last; rows with one id have some fixed order.
     """
     text = F.coalesce(text_col, F.lit(""))
-    texts = docs.select(F.xxhash64(id_col, text).alias("doc"), F.col(id_col).alias("id"), text.alias("text"))
-    runs = _stored(_runs(texts, length, anchor), "runs")
+    if keep_first:
+        own = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+        texts = with_row_keys(own, "id").select(F.xxhash64("_row").alias("doc"), "id", "text", F.col("_row").alias("row"))
+        keys, place = ["doc", "row"], F.struct("row", "start")
+    else:
+        texts = docs.select(F.xxhash64(id_col, text).alias("doc"), F.col(id_col).alias("id"), text.alias("text"))
+        keys, place = ["doc"], F.col("doc")
+    runs = _stored(_runs(texts, length, anchor, keys), "runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("run") < F.max("run")).alias("differ"))
     shared = join_group_facts(runs, _stored(anchors.where("places > 1"), "anchors"), ["anchor"], "places", "doc")
     shared = _stored(shared.where("places is not null"), "shared-runs")
-    equal = _stored(shared.groupBy("anchor", "run").agg(F.count("*").alias("equal"), F.min("doc").alias("one")), "equal-runs")
+    equal = _stored(shared.groupBy("anchor", "run").agg(F.count("*").alias("equal"), F.min(place).alias("one")), "equal-runs")
     judged = _stored(join_group_facts(shared, equal, ["anchor", "run"], "equal", "doc"), "judged-runs")
-    whole = judged.where("equal > 1").select("doc", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    is_one = place == F.col("one")
+    whole = judged.where((F.col("equal") > 1) & ~(F.lit(keep_first) & is_one)).select("doc", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     # Runs that differ are compared with one another and with one of each group of equal runs.
-    unsure = judged.where("differ and (equal = 1 or doc = one)").select("doc", F.struct("anchor", "start", "windows").alias("run"))
+    unsure = judged.where(F.col("differ") & ((F.col("equal") == 1) | is_one)).select("doc", F.struct("anchor", "start", "windows").alias("run"))
     wanted = unsure.groupBy("doc").agg(F.collect_list("run").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, content, runs in zip(*(batch[c] for c in ("doc", "text", "runs")), strict=True):
+            for k, (content, runs) in enumerate(zip(batch["text"], batch["runs"], strict=True)):
                 data = content.as_py().encode()
                 for run in runs.as_py():
                     end = run["start"] + run["windows"] + length - 1
-                    rows.append((run["anchor"], doc.as_py(), run["start"], data[run["start"] : end]))
+                    rows.append((k, run["anchor"], run["start"], data[run["start"] : end]))
             if rows:
-                columns = zip(*rows, strict=True)
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc", "start", "bytes"])
-
-    strings = texts.join(wanted.hint("merge"), "doc").select("doc", "text", "runs")
-    strings = strings.mapInArrow(cut, "anchor bigint, doc bigint, start bigint, bytes binary")
-    removed = whole.unionByName(_compare_runs(strings, length, chunk)).groupBy("doc").agg(
+                source, *columns = zip(*rows, strict=True)
+                arrays = [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)]
+                own = [batch[key].take(pa.array(source)) for key in keys]
+                yield pa.RecordBatch.from_arrays([*own, *arrays], [*keys, "anchor", "start", "bytes"])
+
+    strings = texts.join(wanted.hint("merge"), "doc").select(*keys, "text", "runs")
+    kinds = ", ".join(f"{key} {dict(texts.dtypes)[key]}" for key in keys)
+    strings = strings.mapInArrow(cut, f"{kinds}, anchor bigint, start bigint, bytes binary")
+    removed = whole.unionByName(_compare_runs(strings, length, chunk, keep_first)).groupBy("doc").agg(
         F.collect_set(F.struct("start", "end")).alias("removed")
     )
 

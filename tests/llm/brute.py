@@ -39,6 +39,19 @@ def without_repeats(rows, length):
     return found
 
 
+def without_later_copies(rows, length):
+    """id -> the bytes that stay when a window goes if it also starts earlier, in the order of ids and places."""
+    seen, found = set(), {}
+    for number, text in sorted(rows):
+        data, gone = (text or "").encode(), set()
+        for k in range(len(data) - length + 1):
+            if data[k : k + length] in seen:
+                gone.update(range(k, k + length))
+            seen.add(data[k : k + length])
+        found[number] = bytes(b for i, b in enumerate(data) if i not in gone)
+    return found
+
+
 def edit_distance_within(item, text):
     """The least edit distance between ``item`` and any part of ``text``."""
     row = [0] * (len(text) + 1)

@@ -79,6 +79,22 @@ def test_repeats_match_a_count_of_all_windows(spark, texts):
     assert {r.doc_id: (bytes(r.kept), len(r.spans)) for r in found.collect()} == brute.without_repeats(texts, 60)
 
 
+def test_first_copies_stay_where_asked(spark, texts):
+    shared = "a passage made up for this test, which stands in several texts and is longer than sixty bytes; "
+    more = [(-1, "first " + shared * 3 + "end"), (90_001, shared), (90_002, "x" + shared + "y" + shared[:70]), (90_003, "z" * 500), (90_004, None)]
+    rows = [*texts, *more]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, DOCS).repartition(3), length=60, anchor=20, keep_first=True)
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == brute.without_later_copies(rows, 60)
+
+
+def test_one_of_equal_rows_keeps_its_text(spark):
+    text = "".join(map(str, range(200)))[:300]  # made up, without repeats
+    rows = spark.createDataFrame([(None, text), (7, text), (7, text), (None, None), (3, "short")], DOCS)
+    found = repeats.remove_repeats(rows, length=60, anchor=20, keep_first=True).collect()
+    assert sorted((r.doc_id or 0, len(r.kept)) for r in found) == [(0, 0), (0, 0), (3, 5), (7, 0), (7, 300)]
+    assert repeats.remove_repeats(rows.limit(0), keep_first=True).count() == 0
+
+
 def test_toxicity_learns_words_and_scores_every_row(spark):
     pick = random.Random(1)
     rows = []
