@@ -14,6 +14,14 @@ def test_health_equals_sql(spark, medium):
     assert_same_rows(monitoring.feed_health(spark, medium), medium, monitoring.FEED_HEALTH_SQL)
 
 
+def test_delay_quantiles_with_repeats_and_extremes(spark):
+    days = {1: [5], 2: [-70_000, -1, 0, 1, 59_999, 60_000, 60_000, 2**63 - 1], 3: [-(2**63), 7, 7, 8] * 5, 4: list(range(0, 3_000_000, 7001))}
+    rows = [(day, delay) for day, delays in days.items() for delay in [*delays, None]]
+    found = monitoring.delay_quantiles(spark.createDataFrame(rows, "day int, delay long"), {"half": 50, "most": 95}).collect()
+    smallest = lambda delays, p: next(d for k, d in enumerate(sorted(delays), 1) if k * 100 >= len(delays) * p)
+    assert {r.day: (r.half, r.most) for r in found} == {day: (smallest(d, 50), smallest(d, 95)) for day, d in days.items()}
+
+
 def test_a_silence_counts_on_the_day_it_ends(spark):
     day, second = 86_400_000_000, 1_000_000
     arrivals = [day + 5 * second, 4 * day + 1500, 4 * day + 1500, 4 * day + 90 * second, 5 * day]
