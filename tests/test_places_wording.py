@@ -69,6 +69,16 @@ def test_places_near_poles_and_date_line_and_in_chains(spark):
     assert places.places_of(venues.limit(0)).isEmpty()
 
 
+def test_very_long_names_are_compared_whole(spark):
+    name = " ".join(f"hall {k * 7919 % 1000}" for k in range(400))  # made up
+    size = len(name)
+    rows = [("long", name, 1.0, 1.0), ("near", "x" * (size // 5) + name[size // 5:], 1.0005, 1.0), ("other", "x" * (size // 5 + 1) + name[size // 5 + 1:], 1.0, 1.001),
+            ("far", name, 1.01, 1.0), ("short", name[: size - size // 5], 1.0, 1.0), ("shorter", name[: size - size // 5 - 1], 1.0, 1.0)]
+    found = places.matching_spots(spark.createDataFrame(rows, "id string, name string, lat double, lon double"))
+    pairs = {frozenset(r) for r in found.collect()}
+    assert pairs == {frozenset(p) for p in [("long", "near"), ("near", "other"), ("long", "short"), ("short", "shorter")]}
+
+
 def test_telling_phrases_equal_a_plain_count(spark, medium):
     rows = [tuple(r) for r in wording.described_categories(current.all_versions(spark, medium)).select("category_name", F.lower(F.regexp_replace("description", "[^a-zA-Z]+", " ")).alias("words")).collect()]
     rows += [("tech", ""), ("tech", "one"), ("tech", "one one one")]
