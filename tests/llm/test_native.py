@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import Counter
+from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +128,32 @@ def test_urls_that_share_many_tokens_do_not_multiply_rules(spark):
     assert len(found) == 103 and [found[k].verdict for k in (100, 101, 102)] == ["block", "allow", "allow"]
 
 
+def test_mined_rules_equal_a_count_of_all_token_combinations(spark):
+    random = Random(4)
+    rows = []
+    for k in range(400):
+        keys = [j for j in range(10) if random.random() < 0.65]
+        host = random.choice(["x.com", "bad.net" if {0, 1} <= {*keys} or {2, 3, 4} <= {*keys} else "good.net"])
+        rows.append((k, f"http://{host}/?" + "&".join(f"k{j}" for j in keys) + "&both&same" * (5 in keys)))
+    listed = [("block", "bad.net", "/"), ("allow", "good.net", "/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = by_id(urls.filter_urls(pages, rules=listed, min_confidence=0.7, min_rows=10), "page_id")
+    tokens = {k: sorted({*re.findall("[a-z0-9]+", url)}) for k, url in rows}
+    backed, held = Counter(), Counter()
+    for k, url in rows:
+        if "x.com" not in url:
+            for size in range(1, len(tokens[k]) + 1):
+                for needs in combinations(tokens[k], size):
+                    held[needs] += 1
+                    backed[needs, "block" if "bad.net" in url else "allow"] += 1
+    rules = [({*needs}, n / held[needs], n, verdict) for (needs, verdict), n in backed.items() if n >= 10 and n >= 0.7 * held[needs]]
+    rules.sort(key=lambda rule: rule[1:], reverse=True)
+    for k, url in rows:
+        if "x.com" in url:
+            best = next((rule for rule in rules if rule[0] <= {*tokens[k]}), (None, None, None, "allow"))
+            assert (found[k].verdict, found[k].confidence) == (best[3], best[1]), url
+
+
 def test_chat_round_trip_with_control_strings(spark):
     rows = [
         (1, 2, "assistant", "<|end|> \\ <\\|x|"), (1, 1, "user", "a<"), (1, 3, "assistant", None), (1, 3, "assistant", "|text|>$1"),
