@@ -92,7 +92,8 @@ def run_until_silent(query: StreamingQuery) -> None:
         lines = [s["numInputRows"] for s in progress["sources"] if not s["description"].startswith("RateStream")]
         return "addBatch" in progress["durationMs"] and not any(lines)
 
-    while not any(map(without_lines, query.recentProgress)):
+    # After a restart, the first micro-batch may repeat one that was planned before the latest lines came.
+    while not any(map(without_lines, query.recentProgress[1:])):
         if query.awaitTermination(1):
             raise RuntimeError("the watch ended early")
     query.stop()

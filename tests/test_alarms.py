@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -29,6 +30,20 @@ def test_restarts_neither_lose_nor_repeat_an_alarm(spark, medium, scratch):
     assert notices.where("resumed_at is null").count() == notices.where("resumed_at is null").select("silent_since").distinct().count()
 
 
+def test_a_repeated_micro_batch_hides_no_new_lines(spark, medium, scratch):
+    """A watch that stops before it commits a micro-batch without lines repeats it first, though new lines wait."""
+    drip, out, checkpoint = FeedDrip(spark, medium), f"{scratch}/repeated/notices", f"{scratch}/repeated/checkpoint"
+    drip.release(3)
+    alarms.run_until_silent(alarms.start_alarms(drip.stream(spark), out, checkpoint, ended=True, every="0 seconds"))
+    planned, committed = (max(int(n) for n in os.listdir(f"{checkpoint}/{log}") if n.isdigit()) for log in ("offsets", "commits"))
+    if planned == committed:
+        # Made up for the test: a next micro-batch that was planned, without lines, and never committed.
+        shutil.copy(f"{checkpoint}/offsets/{planned}", f"{checkpoint}/offsets/{planned + 1}")
+    drip.release(4)
+    alarms.run_until_silent(alarms.start_alarms(drip.stream(spark), out, checkpoint, ended=True, every="0 seconds"))
+    assert_same_rows(alarms.read_silences(spark, out), medium, alarms.SILENCE_ALARMS_SQL)
+
+
 def test_an_alarm_waits_for_the_limit_and_needs_no_line(spark, scratch):
     source, out = f"{scratch}/quiet/lines", f"{scratch}/quiet/notices"
     now = dt.datetime.now(dt.timezone.utc)
